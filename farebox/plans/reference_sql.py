@@ -1,0 +1,36 @@
+"""DuckDB SQL that states what each job returns, used to test the Spark jobs.
+
+Each ``<job>.sql`` file beside this module is one query over views named
+after the tables (``trip_messages``, ``taxi_zones``, ``trip_csv_lines``).
+Shared steps (decoding, parsing, typing) are written once in
+``typed_trips.sql`` and spliced in as a common table expression.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+_PRELUDE_MARK = "-- uses: typed_trips"
+
+
+def _read(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def _expand(text: str) -> str:
+    if text.lstrip().startswith(_PRELUDE_MARK):
+        body = text.split("\n", 1)[1]
+        prelude = _read("typed_trips").rstrip().rstrip(";")
+        return f"WITH {prelude},\n{body.lstrip()}"
+    return text
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB query, for every job that has one."""
+    out = {}
+    for path in sorted(_HERE.glob("*.sql")):
+        if path.stem == "typed_trips":
+            continue
+        out[path.stem] = _expand(path.read_text()).strip().rstrip(";")
+    return out
