@@ -3,7 +3,7 @@
 Each ``<job>.sql`` file beside this module is one query over views named
 after the tables (``trip_messages``, ``taxi_zones``, ``trip_csv_lines``).
 Shared steps (decoding, parsing, typing) are written once in
-``typed_trips.sql`` and spliced in as a common table expression.
+``typed_trips.sql`` and spliced in as common table expressions.
 """
 
 from __future__ import annotations
@@ -19,10 +19,15 @@ def _read(name: str) -> str:
 
 
 def _expand(text: str) -> str:
+    """Splice the shared prelude in front of a query that starts with the ``uses`` mark.
+
+    The query's own text follows the prelude's last common table expression:
+    either more of them (starting with a comma) or the final SELECT.
+    """
     if text.lstrip().startswith(_PRELUDE_MARK):
         body = text.split("\n", 1)[1]
         prelude = _read("typed_trips").rstrip().rstrip(";")
-        return f"WITH {prelude},\n{body.lstrip()}"
+        return f"WITH {prelude}\n{body.lstrip()}"
     return text
 
 
