@@ -31,6 +31,19 @@ def _expand(text: str) -> str:
     return text
 
 
+# Jobs whose final result equals another job's, so they share its SQL.
+SAME_RESULT_AS = {
+    "running_ride_counts": "rides_by_passenger_count",
+    "running_distance_distribution": "distance_distribution",
+    "running_duration_distribution": "duration_distribution",
+    "running_amount_distribution": "amount_distribution",
+    "running_payment_distribution": "payment_distribution",
+    "sliding_window_counts_update": "sliding_window_counts",
+    "sliding_window_counts_complete": "sliding_window_counts",
+    "archive_enriched_trips": "enrich_trip_messages",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB query, for every job that has one."""
     out = {}
@@ -38,4 +51,6 @@ def reference_sql() -> dict[str, str]:
         if path.stem == "typed_trips":
             continue
         out[path.stem] = _expand(path.read_text()).strip().rstrip(";")
+    for job, same in SAME_RESULT_AS.items():
+        out[job] = out[same]
     return out
