@@ -68,3 +68,36 @@ def read_envelopes(
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
     return df
+
+
+def publish(
+    messages: DataFrame,
+    topic: str,
+    path: str | None = None,
+    servers: str | None = None,
+    checkpoint: str | None = None,
+    **options: str,
+):
+    """Publish ``key``/``value`` messages to ``topic``, at least once.
+
+    With ``servers`` the messages go to that Kafka cluster (Spark's Kafka sink);
+    otherwise they are appended as envelope files (``key``, ``value``,
+    ``topic``) under ``path``. A streaming input needs a ``checkpoint`` and
+    returns the running query; a batch input is written at once.
+    """
+    out = messages.select("key", "value", F.lit(topic).alias("topic"))
+    if messages.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming publish needs a checkpoint folder")
+        writer = out.writeStream.option("checkpointLocation", checkpoint)
+    else:
+        writer = out.write.mode("append")
+    if servers is not None:
+        writer = writer.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+    else:
+        if path is None:
+            raise ValueError("publish needs a path when no servers are given")
+        writer = writer.format("parquet").option("path", path)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    return writer.start() if messages.isStreaming else writer.save()
