@@ -248,8 +248,10 @@ def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> Dat
     """Per micro-batch of the watermarked window stream: input rows, watermark, rows dropped as late.
 
     ``watermark`` is the one in force while the batch ran (ISO-8601, UTC);
-    ``state_rows`` is the number of open windows kept after the batch. A row
-    is dropped when every window it belongs to had closed before its batch.
+    ``state_rows`` is the number of open windows kept after the batch.
+    ``rows_dropped_by_watermark`` counts (row, window) pairs Spark discarded
+    because the window had closed: the test uses the watermark of the batch
+    before, so a row is late only once its windows ended before that.
     """
     name = f"watermark_report_{uuid.uuid4().hex[:12]}"
     recorder = _ProgressRecorder(name)
