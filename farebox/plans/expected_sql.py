@@ -44,7 +44,7 @@ SAME_RESULT_AS = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB query, for every job that has one."""
     out = {}
     for path in sorted(_HERE.glob("*.sql")):
