@@ -65,10 +65,34 @@ def with_duration(trips: DataFrame) -> DataFrame:
     )
 
 
-def typed_trips(messages: DataFrame) -> DataFrame:
-    """Typed trips from message envelopes: decode, parse, flatten, type, add the duration."""
-    records = flatten_record(parse_records(decode_envelope(messages)))
-    return with_duration(type_fields(records))
+def record_schema(columns=None) -> T.StructType:
+    """The message schema narrowed to what ``columns`` of typed trips need.
+
+    ``duration_mins`` needs both recorded times. ``None`` means every field.
+    """
+    if columns is None:
+        return RECORD_SCHEMA
+    wanted = set(columns)
+    if "duration_mins" in wanted:
+        wanted |= {"tpep_pickup_datetime", "tpep_dropoff_datetime"}
+    return T.StructType([f for f in RECORD_SCHEMA.fields if f.name in wanted])
+
+
+def typed_trips(messages: DataFrame, columns=None) -> DataFrame:
+    """Typed trips from message envelopes: decode, parse, flatten, type, add the duration.
+
+    With ``columns``, only those typed-trip columns are returned and only the
+    message fields they need are parsed; JSON parsing dominates the cost of
+    every job, so narrow jobs ask for narrow trips.
+    """
+    schema = record_schema(columns)
+    records = flatten_record(parse_records(decode_envelope(messages), schema))
+    trips = type_fields(records)
+    if columns is None or "duration_mins" in columns:
+        trips = with_duration(trips)
+    if columns is not None:
+        trips = trips.select(*columns)
+    return trips
 
 
 def typed_trips_with_text(messages: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import distributions as D
-from farebox.operators.lookups import enrich, with_zone_names, with_zones
+from farebox.operators.lookups import enrich, with_payment, with_rate, with_vendor, with_zone_names, with_zones
 from farebox.operators.records import typed_trips, typed_trips_with_text
 from farebox.operators.validity import field_validity
 from farebox.operators.windows import window_counts
+from farebox.schemas import EVENT_TIME
 from farebox.session import prepare, table_path
 from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes
 
@@ -28,10 +29,13 @@ def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "taxi_zones"))
 
 
-def parse_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trips: every message parsed, its fields converted, its ride duration derived."""
+def parse_trip_messages(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """Typed trips: every message parsed, its fields converted, its ride duration derived.
+
+    ``columns`` narrows the result, and the parse, to what a job needs.
+    """
     prepare(spark)
-    return typed_trips(messages(spark, tables_dir))
+    return typed_trips(messages(spark, tables_dir), columns)
 
 
 def enrich_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,47 +50,53 @@ def trip_zone_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rides_by_passenger_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per passenger count, ordered with the NULL group first."""
-    return D.rides_by_passenger_count(parse_trip_messages(spark, tables_dir))
+    return D.rides_by_passenger_count(parse_trip_messages(spark, tables_dir, ["passenger_count"]))
 
 
 def distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per one-mile bin of trip distance."""
-    return D.histogram(parse_trip_messages(spark, tables_dir), "trip_distance", 1.0)
+    return D.histogram(parse_trip_messages(spark, tables_dir, ["trip_distance"]), "trip_distance", 1.0)
 
 
 def duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per five-minute bin of ride duration."""
-    return D.histogram(parse_trip_messages(spark, tables_dir), "duration_mins", 5.0)
+    return D.histogram(parse_trip_messages(spark, tables_dir, ["duration_mins"]), "duration_mins", 5.0)
 
 
 def amount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per five-dollar bin of the total amount charged."""
-    return D.histogram(parse_trip_messages(spark, tables_dir), "total_amount", 5.0)
+    return D.histogram(parse_trip_messages(spark, tables_dir, ["total_amount"]), "total_amount", 5.0)
+
+
+# The share jobs join only the dictionary they report on: every lookup keeps
+# each row exactly once, so the other labels cannot change the counts, and
+# Spark does not remove an unused outer join by itself.
 
 
 def payment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides and their percentage per payment label."""
-    return D.share(enrich_trip_messages(spark, tables_dir), "payment")
+    trips = parse_trip_messages(spark, tables_dir, ["payment_type"])
+    return D.share(with_payment(trips), "payment")
 
 
 def vendor_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides and their percentage per vendor name."""
-    return D.share(enrich_trip_messages(spark, tables_dir), "vendor_name")
+    return D.share(with_vendor(parse_trip_messages(spark, tables_dir, ["VendorID"])), "vendor_name")
 
 
 def rate_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides and their percentage per rate type."""
-    return D.share(enrich_trip_messages(spark, tables_dir), "rate_type")
+    return D.share(with_rate(parse_trip_messages(spark, tables_dir, ["RatecodeID"])), "rate_type")
 
 
 def distribution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skewness, share below a threshold and busiest bin of distance, duration and amount."""
-    return D.summarize(parse_trip_messages(spark, tables_dir))
+    return D.summarize(parse_trip_messages(spark, tables_dir, [m for m, _, _ in D.MEASURES]))
 
 
 def approx_trip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated percentiles of distance, duration and amount, within 1% of n in rank."""
-    return D.approx_quantiles(parse_trip_messages(spark, tables_dir))
+    return D.approx_quantiles(parse_trip_messages(spark, tables_dir, [m for m, _, _ in D.MEASURES]))
 
 
 def rides_by_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +105,7 @@ def rides_by_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counting happens before the zone names are joined, so the join sees one
     row per id however skewed the pickups are.
     """
-    counts = D.counts_by(parse_trip_messages(spark, tables_dir), "PULocationID")
+    counts = D.counts_by(parse_trip_messages(spark, tables_dir, ["PULocationID"]), "PULocationID")
     named = with_zones_pickup_only(counts, zones(spark, tables_dir))
     return named.select("PULocationID", "borough", "zone", "rides_count")
 
@@ -108,17 +118,18 @@ def with_zones_pickup_only(counts: DataFrame, zone_table: DataFrame) -> DataFram
 
 def sliding_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per passenger count in 30-minute windows sliding every 10 minutes."""
-    return window_counts(parse_trip_messages(spark, tables_dir))
+    return window_counts(parse_trip_messages(spark, tables_dir, ["passenger_count", EVENT_TIME]))
 
 
 def tumbling_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per passenger count in fixed 30-minute windows."""
-    return window_counts(parse_trip_messages(spark, tables_dir), slide=None)
+    return window_counts(parse_trip_messages(spark, tables_dir, ["passenger_count", EVENT_TIME]), slide=None)
 
 
 def windowed_rides_by_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per pickup zone in 30-minute windows sliding every 10 minutes."""
-    return window_counts(parse_trip_messages(spark, tables_dir), keys=("PULocationID",))
+    trips = parse_trip_messages(spark, tables_dir, ["PULocationID", EVENT_TIME])
+    return window_counts(trips, keys=("PULocationID",))
 
 
 def trip_field_validity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
 from farebox.operators import distributions as D
-from farebox.operators.lookups import enrich
+from farebox.operators.lookups import enrich, with_payment
 from farebox.operators.records import cleaned, decode_envelope, event_times, raw_codes, typed_trips
 from farebox.operators.windows import window_counts, with_lateness
 from farebox.session import prepare, run_dir
@@ -76,9 +76,9 @@ def _run(spark, stream: DataFrame, out: Output, mode: str, finish=None, name=Non
     return spark.read.parquet(out.path)
 
 
-def _typed(spark: SparkSession, source: MessageSource) -> DataFrame:
+def _typed(spark: SparkSession, source: MessageSource, columns=None) -> DataFrame:
     prepare(spark)
-    return typed_trips(source.read(spark))
+    return typed_trips(source.read(spark), columns)
 
 
 # Live views: append mode, one output row per input row.
@@ -92,12 +92,14 @@ def raw_message_view_from(spark: SparkSession, source: MessageSource, out: Outpu
 
 def raw_codes_view_from(spark: SparkSession, source: MessageSource, out: Output) -> DataFrame:
     """Raw vendor, rate and payment codes beside the recorded times."""
-    return _run(spark, raw_codes(_typed(spark, source)), out, "append")
+    columns = ["VendorID", "RatecodeID", "payment_type", "tpep_dropoff_datetime", "tpep_pickup_datetime"]
+    return _run(spark, raw_codes(_typed(spark, source, columns)), out, "append")
 
 
 def event_times_view_from(spark: SparkSession, source: MessageSource, out: Output) -> DataFrame:
     """Simulated pickup and drop-off times beside the recorded ride duration."""
-    return _run(spark, event_times(_typed(spark, source)), out, "append")
+    columns = ["simulated_pickup_timestamp", "simulated_dropoff_datetime", "duration_mins"]
+    return _run(spark, event_times(_typed(spark, source, columns)), out, "append")
 
 
 def cleaned_trips_view_from(spark: SparkSession, source: MessageSource, out: Output) -> DataFrame:
@@ -114,13 +116,13 @@ def _running(spark, stream: DataFrame, out: Output, finish: Callable) -> DataFra
 
 def running_ride_counts_from(spark: SparkSession, source: MessageSource, out: Output) -> DataFrame:
     """Rides per passenger count over everything consumed so far, ordered NULL first."""
-    counts = D.counts_by(_typed(spark, source), "passenger_count")
+    counts = D.counts_by(_typed(spark, source, ["passenger_count"]), "passenger_count")
     result = _running(spark, counts, out, finish=lambda b: b)
     return D.order_counts(result, "passenger_count")
 
 
 def _running_histogram(spark, source, out, col: str, width: float) -> DataFrame:
-    return _running(spark, D.histogram(_typed(spark, source), col, width), out, finish=lambda b: b)
+    return _running(spark, D.histogram(_typed(spark, source, [col]), col, width), out, finish=lambda b: b)
 
 
 def running_distance_distribution_from(spark, source: MessageSource, out: Output) -> DataFrame:
@@ -144,7 +146,7 @@ def running_payment_distribution_from(spark, source: MessageSource, out: Output)
     The stream keeps only the counts as state; percentages are taken over the
     few result rows after each batch.
     """
-    counts = D.counts_by(enrich(_typed(spark, source)), "payment")
+    counts = D.counts_by(with_payment(_typed(spark, source, ["payment_type"])), "payment")
     return _running(spark, counts, out, finish=D.with_percentages)
 
 
@@ -152,7 +154,7 @@ def running_payment_distribution_from(spark, source: MessageSource, out: Output)
 
 
 def _windowed(spark, source: MessageSource) -> DataFrame:
-    return window_counts(with_lateness(_typed(spark, source)))
+    return window_counts(with_lateness(_typed(spark, source, ["passenger_count", "simulated_pickup_timestamp"])))
 
 
 def watermarked_window_counts_from(spark, source: MessageSource, out: Output) -> DataFrame:
