@@ -29,7 +29,13 @@ from farebox.operators.records import cleaned, decode_envelope, event_times, raw
 from farebox.operators.windows import window_counts, with_lateness
 from farebox.session import prepare, run_dir
 from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes
-from farebox.streaming.sinks import append_to_table, latest, materialize, run_until_idle
+from farebox.streaming.sinks import (
+    append_to_table,
+    default_state_partitions,
+    latest,
+    materialize,
+    run_until_idle,
+)
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,15 @@ def table_source(tables_dir: str, topic: str | None = DEFAULT_TOPIC) -> MessageS
 
 
 def _run(spark, stream: DataFrame, out: Output, mode: str, finish=None, name=None) -> DataFrame:
-    query = materialize(stream, out.path, out.checkpoint, mode=mode, finish=finish, query_name=name)
+    query = materialize(
+        stream,
+        out.path,
+        out.checkpoint,
+        mode=mode,
+        finish=finish,
+        query_name=name,
+        partitions=default_state_partitions(spark),
+    )
     run_until_idle(query)
     return spark.read.parquet(out.path)
 
@@ -251,16 +265,26 @@ def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> Dat
 
     ``watermark`` is the one in force while the batch ran (ISO-8601, UTC);
     ``state_rows`` is the number of open windows kept after the batch.
-    ``rows_dropped_by_watermark`` counts (row, window) pairs Spark discarded
-    because the window had closed: the test uses the watermark of the batch
-    before, so a row is late only once its windows ended before that.
+    ``rows_dropped_by_watermark`` is Spark's own count of aggregation rows it
+    discarded because their window had closed: rows are combined per task
+    before the state store, so each task contributes one row per late
+    (passenger count, window) pair, however many copies carried it. Spark
+    tests lateness against the watermark of the batch before, so a row is
+    late only once its windows ended before that.
     """
     name = f"watermark_report_{uuid.uuid4().hex[:12]}"
     recorder = _ProgressRecorder(name)
     spark.streams.addListener(recorder)
     try:
         stream = _windowed(spark, source)
-        query = materialize(stream, out.path, out.checkpoint, mode="append", query_name=name)
+        query = materialize(
+            stream,
+            out.path,
+            out.checkpoint,
+            mode="append",
+            query_name=name,
+            partitions=default_state_partitions(spark),
+        )
         run_until_idle(query)
         _await_progress(recorder, query)
     finally:

@@ -7,9 +7,10 @@ written again and uncommitted ones are redone, so no row is lost or repeated.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,33 @@ class CheckpointMismatch(RuntimeError):
     """A new checkpoint was aimed at a table that already holds rows."""
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``n`` state partitions.
+
+    A stateful query fixes its number of state partitions (Spark's shuffle
+    partitions) when its checkpoint is created, and adaptive execution does
+    not coalesce them, so every micro-batch runs that many state tasks. The
+    setting is read when a query starts; the session's value is restored on
+    leaving. A query resumed from a checkpoint keeps the checkpoint's number.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _trigger(writer, trigger: dict | None):
     trigger = {"availableNow": True} if trigger is None else trigger
     return writer.trigger(**trigger)
@@ -36,6 +64,7 @@ def append_to_table(
     partition_by: tuple[str, ...] = (),
     trigger: dict | None = None,
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to the named table stored at ``path``; rows are never rewritten.
 
@@ -44,7 +73,8 @@ def append_to_table(
     :class:`CheckpointMismatch` before anything is written: the file sink
     would otherwise silently skip the new query's first batches. The default
     trigger consumes what is available and stops; pass e.g.
-    ``{"processingTime": "1 minute"}`` to keep running.
+    ``{"processingTime": "1 minute"}`` to keep running. ``partitions`` sets
+    the state partitions of a new checkpoint (see :func:`state_partitions`).
     """
     spark = df.sparkSession
     if storage.is_within(spark, checkpoint, path) or storage.is_within(spark, path, checkpoint):
@@ -65,7 +95,8 @@ def append_to_table(
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).toTable(table)
+    with state_partitions(spark, partitions):
+        return _trigger(writer, trigger).toTable(table)
 
 
 def materialize(
@@ -76,6 +107,7 @@ def materialize(
     finish: Callable[[DataFrame], DataFrame] | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a streaming query's current result readable as Parquet at ``path``.
 
@@ -86,14 +118,17 @@ def materialize(
       ``path/batch_id=N``; :func:`latest` folds them into the current result.
 
     Rewrites and change-log writes are idempotent per batch id, so a batch
-    redone after a failure leaves the same files.
+    redone after a failure leaves the same files. ``partitions`` sets the
+    state partitions of a new checkpoint (see :func:`state_partitions`).
     """
+    spark = df.sparkSession
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if mode == "append":
         writer = writer.format("parquet").outputMode("append").option("path", path)
-        return _trigger(writer, trigger).start()
+        with state_partitions(spark, partitions):
+            return _trigger(writer, trigger).start()
 
     def write_complete(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
@@ -109,7 +144,8 @@ def materialize(
         writer = writer.outputMode("update").foreachBatch(write_update)
     else:
         raise ValueError(f"unknown output mode {mode!r}")
-    return _trigger(writer, trigger).start()
+    with state_partitions(spark, partitions):
+        return _trigger(writer, trigger).start()
 
 
 def latest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:

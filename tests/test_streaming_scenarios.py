@@ -97,3 +97,20 @@ def test_checkpoint_inside_table_is_refused(spark, scratch):
     table_dir = os.path.join(scratch, "t")
     with pytest.raises(ValueError):
         S.archive_raw_messages_from(spark, source, Output(table_dir, os.path.join(table_dir, "ckpt")), "inside_t")
+
+
+def test_new_checkpoints_get_one_state_partition_per_core(spark, late_source, scratch):
+    import json
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        out = _out(scratch, "parts")
+        S.running_ride_counts_from(spark, late_source, out)
+        assert spark.conf.get(key) == "200"
+    finally:
+        spark.conf.set(key, before)
+    with open(os.path.join(out.checkpoint, "offsets", "0")) as f:
+        meta = json.loads(f.read().splitlines()[1])
+    assert meta["conf"][key] == str(spark.sparkContext.defaultParallelism)
