@@ -141,9 +141,16 @@ def cell_count(line: Column) -> Column:
 
 
 def _layouts(headed: DataFrame) -> list[tuple[list[str], list[str]]]:
-    """Distinct headers, each with the files that carry it (collected to the driver as paths)."""
-    grouped = headed.groupBy("names").agg(F.collect_list("abs_path").alias("paths"))
-    return [(list(r["names"]), list(r["paths"])) for r in grouped.collect()]
+    """Distinct headers, each with the files that carry it.
+
+    The (header, path) pairs come to the driver row by row, one per file,
+    because Spark's reader takes its file list there (as Spark's own file
+    listing does); no aggregation task ever holds a whole layout's list.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for r in headed.select("names", "abs_path").toLocalIterator():
+        groups.setdefault(tuple(r["names"]), []).append(r["abs_path"])
+    return [(list(k), v) for k, v in groups.items()]
 
 
 def read_by_layout(
@@ -245,7 +252,7 @@ def header_report(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX)
             != F.filter(trip, lambda f: F.array_contains(names, f))
         ).alias("reordered"),
     )
-    paths = [r["abs_path"] for r in files.select("abs_path").collect()]
+    paths = [r["abs_path"] for r in files.select("abs_path").toLocalIterator()]
     if paths:
         lines = spark.read.text(paths).select(
             relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"),
