@@ -13,7 +13,7 @@ from farebox.session import prepare
 from farebox.sources import landing
 from farebox.sources.landing import DEFAULT_PREFIX
 from farebox.sources.topic import DEFAULT_TOPIC, publish
-from farebox.sources.trip_files import trip_messages_from_csv, typed_csv_trips
+from farebox.sources.trip_files import trip_message_stream, trip_messages_from_csv, typed_csv_trips
 
 
 def file_discovery(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -64,3 +64,32 @@ def publish_trip_files(
     if servers is not None:
         return spark.createDataFrame([], "key binary, value binary, topic string")
     return spark.read.parquet(path)
+
+
+def publish_landing_stream(
+    spark: SparkSession,
+    root: str,
+    path: str,
+    checkpoint: str,
+    prefix: str = DEFAULT_PREFIX,
+    topic: str = DEFAULT_TOPIC,
+    servers: str | None = None,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Publish the rows of CSV files as they land under ``prefix``, one message per row.
+
+    Files must carry the standard 18-field header (checked per file). The
+    checkpoint records which files were published, so a restart publishes
+    each new file once. Returns the running query; the default trigger
+    publishes what has landed and stops.
+    """
+    prepare(spark)
+    messages = trip_message_stream(spark, root, prefix, topic, max_files_per_trigger=max_files_per_trigger)
+    trigger = {"availableNow": True} if trigger is None else trigger
+    return publish(messages, topic, path=path, servers=servers, checkpoint=checkpoint, trigger=trigger)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Messages published as envelope files at ``path``."""
+    return spark.read.parquet(path)

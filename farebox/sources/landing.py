@@ -172,29 +172,80 @@ def read_by_layout(
     out = []
     for names, paths in _layouts(headed):
         cols = _unique(names) if names else ["_c0"]
-        schema = T.StructType(
-            [T.StructField(c, T.StringType()) for c in cols] + [T.StructField(CORRUPT, T.StringType())]
-        )
-        rows = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .csv(paths)
-        )
-        n = len(cols)
-        cells = F.when(F.col(CORRUPT).isNull(), F.lit(n)).otherwise(cell_count(F.col(CORRUPT)))
-        rows = rows.select(
-            relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"),
-            *[F.col(f"`{c}`") for c in cols],
-            cells.alias("_cells"),
-            F.lit(n).alias("_header_cells"),
-        )
-        out.append((cols, rows))
+        reader = _csv_reader(spark.read, cols)
+        out.append((cols, _shape_rows(reader.csv(paths), cols, root_uri)))
     return out
 
 
+def _csv_reader(reader, cols: list[str]):
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in cols] + [T.StructField(CORRUPT, T.StringType())]
+    )
+    return (
+        reader.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+    )
+
+
+def _shape_rows(rows: DataFrame, cols: list[str], root_uri: str) -> DataFrame:
+    n = len(cols)
+    cells = F.when(F.col(CORRUPT).isNull(), F.lit(n)).otherwise(cell_count(F.col(CORRUPT)))
+    return rows.select(
+        relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"),
+        *[F.col(f"`{c}`") for c in cols],
+        cells.alias("_cells"),
+        F.lit(n).alias("_header_cells"),
+    )
+
+
+def read_layout_stream(
+    spark: SparkSession,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    header: tuple[str, ...] = TRIP_FIELDS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """New CSV files under ``prefix`` as a stream, for files that all carry ``header``.
+
+    A stream cannot look ahead at each new file's header, so the layout is
+    given; Spark checks every file's header against it and fails the query
+    on a file that differs rather than shift its values into wrong fields.
+    Columns as in :func:`read_by_layout`.
+    """
+    root_uri = _root_uri(spark, root)
+    folder = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
+    start = f"{root_uri}/{folder}" if folder else root_uri
+    cols = list(header)
+    reader = _csv_reader(spark.readStream, cols).option("enforceSchema", False)
+    reader = reader.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rows = _shape_rows(reader.csv(start), cols, root_uri)
+    return rows.where(F.col("file_path").startswith(prefix))
+
+
+def read_trip_csv_stream(
+    spark: SparkSession,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    header: tuple[str, ...] = TRIP_FIELDS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """New trip CSV files of one layout as a stream: ``file_path`` and the 18 fields as text."""
+    rows = read_layout_stream(spark, root, prefix, header, max_files_per_trigger)
+    return _trip_columns(rows, set(header))
+
+
+def _trip_columns(rows: DataFrame, present: set[str]) -> DataFrame:
+    return rows.select(
+        "file_path",
+        *[(F.col(f"`{f}`") if f in present else F.lit(None).cast("string")).alias(f) for f in TRIP_FIELDS],
+    )
+
+
 def read_trip_csv(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The trip CSV files under ``prefix``, one row per data line, every value as text.
 
@@ -202,18 +253,7 @@ def read_trip_csv(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX)
     header names (exact case). A field the header lacks is NULL; other header
     columns are ignored. No trimming or conversion.
     """
-    parts = []
-    for cols, rows in read_by_layout(spark, root, prefix):
-        present = set(cols)
-        parts.append(
-            rows.select(
-                "file_path",
-                *[
-                    (F.col(f"`{f}`") if f in present else F.lit(None).cast("string")).alias(f)
-                    for f in TRIP_FIELDS
-                ],
-            )
-        )
+    parts = [_trip_columns(rows, set(cols)) for cols, rows in read_by_layout(spark, root, prefix)]
     if not parts:
         schema = ", ".join(["file_path string"] + [f"`{f}` string" for f in TRIP_FIELDS])
         return spark.createDataFrame([], schema)

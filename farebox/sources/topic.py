@@ -76,6 +76,7 @@ def publish(
     path: str | None = None,
     servers: str | None = None,
     checkpoint: str | None = None,
+    trigger: dict | None = None,
     **options: str,
 ):
     """Publish ``key``/``value`` messages to ``topic``, at least once.
@@ -83,13 +84,16 @@ def publish(
     With ``servers`` the messages go to that Kafka cluster (Spark's Kafka sink);
     otherwise they are appended as envelope files (``key``, ``value``,
     ``topic``) under ``path``. A streaming input needs a ``checkpoint`` and
-    returns the running query; a batch input is written at once.
+    returns the running query (``trigger`` as for ``DataStreamWriter.trigger``,
+    default: publish what is available and stop); a batch input is written at once.
     """
     out = messages.select("key", "value", F.lit(topic).alias("topic"))
     if messages.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming publish needs a checkpoint folder")
-        writer = out.writeStream.option("checkpointLocation", checkpoint)
+        writer = out.writeStream.option("checkpointLocation", checkpoint).trigger(
+            **(trigger or {"availableNow": True})
+        )
     else:
         writer = out.write.mode("append")
     if servers is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions.conversions import duration_minutes, typed
 from farebox.functions.messages import encode_record, ride_minutes, simulated_times
 from farebox.schemas import TRIP_FIELDS
-from farebox.sources.landing import DEFAULT_PREFIX, read_by_layout, read_trip_csv
+from farebox.sources.landing import DEFAULT_PREFIX, read_by_layout, read_layout_stream, read_trip_csv
 from farebox.sources.topic import DEFAULT_TOPIC
 
 
@@ -37,29 +37,43 @@ def trip_messages_from_csv(
     ``key`` (NULL), ``value`` (UTF-8 JSON bytes) and ``topic``.
     """
     at = F.current_timestamp() if at is None else at
-    parts = []
-    for cols, rows in read_by_layout(spark, root, prefix):
-        cells = [
-            F.when(F.lit(i) < F.col("_cells"), F.coalesce(F.col(f"`{c}`"), F.lit(""))).alias(c)
-            for i, c in enumerate(cols)
-        ]
-        minutes = ride_minutes(F.col("file_path"), *[F.col(f"`{c}`") for c in cols])
-        pickup, dropoff = simulated_times(at, minutes)
-        members = F.struct(
-            *cells,
-            pickup.alias("simulated_pickup_timestamp"),
-            dropoff.alias("simulated_dropoff_datetime"),
-        )
-        parts.append(
-            rows.select(
-                F.lit(None).cast("binary").alias("key"),
-                encode_record(members).alias("value"),
-                F.lit(topic).alias("topic"),
-            )
-        )
+    parts = [layout_messages(cols, rows, topic, at) for cols, rows in read_by_layout(spark, root, prefix)]
     if not parts:
         return spark.createDataFrame([], "key binary, value binary, topic string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def layout_messages(cols: list[str], rows: DataFrame, topic: str, at: Column) -> DataFrame:
+    """Messages for rows of one CSV layout (output of ``read_by_layout`` or ``read_layout_stream``)."""
+    cells = [
+        F.when(F.lit(i) < F.col("_cells"), F.coalesce(F.col(f"`{c}`"), F.lit(""))).alias(c)
+        for i, c in enumerate(cols)
+    ]
+    minutes = ride_minutes(F.col("file_path"), *[F.col(f"`{c}`") for c in cols])
+    pickup, dropoff = simulated_times(at, minutes)
+    members = F.struct(
+        *cells,
+        pickup.alias("simulated_pickup_timestamp"),
+        dropoff.alias("simulated_dropoff_datetime"),
+    )
+    return rows.select(
+        F.lit(None).cast("binary").alias("key"),
+        encode_record(members).alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+
+
+def trip_message_stream(
+    spark: SparkSession,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    topic: str = DEFAULT_TOPIC,
+    header: tuple[str, ...] = TRIP_FIELDS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Messages for CSV files of one layout as they land; each micro-batch stamps its own time."""
+    rows = read_layout_stream(spark, root, prefix, header, max_files_per_trigger)
+    return layout_messages(list(header), rows, topic, F.current_timestamp())

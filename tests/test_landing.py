@@ -107,3 +107,48 @@ def test_publish_trip_files(spark, root, scratch):
     fee = [m for m in msgs if m.get("airport_fee") == "1.75"]
     assert len(fee) == 1 and "extra" in fee[0]
     assert all("simulated_pickup_timestamp" in m and "simulated_dropoff_datetime" in m for m in msgs)
+
+
+def _write(base, rel, lines):
+    path = os.path.join(base, rel)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+
+
+def test_streaming_scan_and_publish_take_new_files_once(spark, scratch):
+    from farebox.sources.landing import read_trip_csv_stream
+    from farebox.streaming.sinks import materialize, run_until_idle
+
+    base = os.path.join(scratch, "live")
+    _write(base, "tripdata/yellow/d1/a.csv", [STD, _row(VendorID="1"), _row(VendorID="2")])
+    topic_dir = os.path.join(scratch, "live_topic")
+    ckpt = os.path.join(scratch, "live_ckpt")
+    run_until_idle(landing.publish_landing_stream(spark, base, topic_dir, ckpt))
+    assert landing.read_published(spark, topic_dir).count() == 2
+    _write(base, "tripdata/yellow/d2/b.csv", [STD, _row(VendorID="2", passenger_count="3")])
+    run_until_idle(landing.publish_landing_stream(spark, base, topic_dir, ckpt))
+    msgs = [json.loads(bytes(r.value)) for r in landing.read_published(spark, topic_dir).collect()]
+    assert sorted(m["VendorID"] for m in msgs) == ["1", "2", "2"]
+    assert all(m["RatecodeID"] == "" for m in msgs)
+
+    out = os.path.join(scratch, "live_scan")
+    rows = read_trip_csv_stream(spark, base)
+    run_until_idle(materialize(rows, out, os.path.join(scratch, "live_scan_ckpt")))
+    got = sorted((r.file_path, r.VendorID, r.passenger_count) for r in spark.read.parquet(out).collect())
+    assert got == [
+        ("tripdata/yellow/d1/a.csv", "1", None),
+        ("tripdata/yellow/d1/a.csv", "2", None),
+        ("tripdata/yellow/d2/b.csv", "2", "3"),
+    ]
+
+
+def test_streaming_scan_refuses_a_file_with_another_header(spark, scratch):
+    from farebox.sources.landing import read_trip_csv_stream
+    from farebox.streaming.sinks import materialize, run_until_idle
+
+    base = os.path.join(scratch, "live2")
+    _write(base, "tripdata/yellow/r.csv", [REORDERED, ",".join(["x"] * 18)])
+    rows = read_trip_csv_stream(spark, base)
+    with pytest.raises(Exception):
+        run_until_idle(materialize(rows, os.path.join(scratch, "o"), os.path.join(scratch, "c")))
