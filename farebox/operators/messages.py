@@ -1,0 +1,33 @@
+"""Turning table rows into trip messages: event-time stamps and JSON payloads."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farebox.functions.messages import encode_record, ride_minutes, simulated_times
+from farebox.schemas import EVENT_TIME_FIELDS
+
+
+def stamp_event_times(df: DataFrame, at: Column | None = None, minutes: Column | None = None) -> DataFrame:
+    """Add ``simulated_pickup_timestamp`` and ``simulated_dropoff_datetime`` as UTC text.
+
+    ``at`` defaults to the query's current time (per micro-batch on a
+    stream); ``minutes`` to a whole number in [15, 60] hashed from the row,
+    so a retried task stamps the same values.
+    """
+    at = F.current_timestamp() if at is None else at
+    minutes = ride_minutes(*[F.col(f"`{c}`") for c in df.columns]) if minutes is None else minutes
+    pickup, dropoff = simulated_times(at, minutes)
+    return df.withColumns({EVENT_TIME_FIELDS[0]: pickup, EVENT_TIME_FIELDS[1]: dropoff})
+
+
+def encode_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One keyless message per row: ``key`` NULL, ``value`` a JSON object of string members.
+
+    Every column becomes a member holding its value as text; NULL becomes
+    ``""``, as the producer writes an empty CSV cell.
+    """
+    columns = list(df.columns) if columns is None else columns
+    members = F.struct(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in columns])
+    return df.select(F.lit(None).cast("binary").alias("key"), encode_record(members).alias("value"))
