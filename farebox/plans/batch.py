@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import distributions as D
+from farebox.operators.delivery import arrival_lateness, redeliveries
 from farebox.operators.lookups import enrich, with_payment, with_rate, with_vendor, with_zone_names, with_zones
 from farebox.operators.records import typed_trips, typed_trips_with_text
 from farebox.operators.validity import field_validity
@@ -19,8 +20,8 @@ from farebox.session import prepare, table_path
 from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes
 
 
-def messages(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The message envelopes of one topic."""
+def messages(spark: SparkSession, tables_dir: str, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
+    """The message envelopes of one topic (every topic for ``None``)."""
     return read_envelopes(spark, table_path(tables_dir, "trip_messages"), topic=topic)
 
 
@@ -136,3 +137,15 @@ def trip_field_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field: messages that carried text for it, and how many of those failed to convert."""
     prepare(spark)
     return field_validity(typed_trips_with_text(messages(spark, tables_dir)))
+
+
+def arrival_lateness_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of topic taxi-trips per minute of lateness (broker time minus event time)."""
+    prepare(spark)
+    return arrival_lateness(messages(spark, tables_dir))
+
+
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, all topics: messages, distinct offsets and redelivered copies."""
+    prepare(spark)
+    return redeliveries(messages(spark, tables_dir, topic=None))
