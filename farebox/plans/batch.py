@@ -8,6 +8,7 @@ DataFrame. Only the columns a job uses are parsed and read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import distributions as D
 from farebox.operators.delivery import arrival_lateness, redeliveries
@@ -149,3 +150,18 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition, all topics: messages, distinct offsets and redelivered copies."""
     prepare(spark)
     return redeliveries(messages(spark, tables_dir, topic=None))
+
+
+def hourly_rides_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per pickup borough and hour of event time.
+
+    Rides are counted per pickup zone and hour first, so a hot zone costs one
+    row per task; zone names are joined to those counts and summed per
+    borough. Unknown or NULL zones count under a NULL borough.
+    """
+    trips = parse_trip_messages(spark, tables_dir, ["PULocationID", EVENT_TIME])
+    per_zone = window_counts(trips, keys=("PULocationID",), size="1 hour", slide=None)
+    named = with_zones_pickup_only(per_zone, zones(spark, tables_dir))
+    return named.groupBy("borough", "window_start", "window_end").agg(
+        F.sum("count").cast("bigint").alias("rides_count")
+    )
