@@ -189,3 +189,38 @@ def approx_quantiles(
                 )
             )
     return one.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+
+
+# The charges that make up total_amount in the trip record.
+FARE_COMPONENTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
+
+def fare_component_gaps(trips: DataFrame) -> DataFrame:
+    """Rides per gap, in whole cents, between ``total_amount`` and the sum of its components.
+
+    ``gap_cents`` is ``round(100 * total) - sum(round(100 * component))``, with
+    missing components counted as zero; it is NULL when the total or any
+    component is not finite or the total is missing. A gap of 0 is a
+    consistent charge; a steady gap such as 175 points at a fee the record
+    does not carry.
+    """
+    def cents(c: str) -> Column:
+        return F.round(F.col(c) * F.lit(100.0)).cast("bigint")
+
+    parts = [F.coalesce(cents(c), F.lit(0).cast("bigint")) for c in FARE_COMPONENTS]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    finite = is_finite("total_amount")
+    for c in FARE_COMPONENTS:
+        finite = finite & (F.col(c).isNull() | is_finite(c))
+    gap = F.when(finite, cents("total_amount") - total)
+    return trips.groupBy(gap.alias("gap_cents")).agg(F.count(F.lit(1)).alias("rides_count"))

@@ -165,3 +165,9 @@ def hourly_rides_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.groupBy("borough", "window_start", "window_end").agg(
         F.sum("count").cast("bigint").alias("rides_count")
     )
+
+
+def fare_component_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per cent of difference between the total charged and the sum of its components."""
+    trips = parse_trip_messages(spark, tables_dir, ["total_amount", *D.FARE_COMPONENTS])
+    return D.fare_component_gaps(trips)
