@@ -12,9 +12,11 @@ JVM CSV parser.
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,10 @@ from pyspark.sql import types as T
 from farebox.schemas import TRIP_FIELDS
 from farebox.streaming import storage
 
+# The header reader runs in Python tasks; shipping this module's functions by
+# value lets executors run it without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_PREFIX = "tripdata/yellow/"
 CORRUPT = "_corrupt_record"
 BOM = "﻿"
