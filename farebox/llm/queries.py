@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.repeated_passages import remove_repeated_passages
 from farebox.llm.repeated_windows import remove_repeated_windows
 from farebox.session import table_path
 
@@ -17,3 +18,9 @@ def repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words in 35-word sequences found elsewhere too, and a digest of the rest."""
     out = remove_repeated_windows(documents(spark, tables_dir))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes, bytes in 100-byte strings that start earlier too, and a digest of the rest."""
+    out = remove_repeated_passages(documents(spark, tables_dir))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,7 +12,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 def as_documents(spark, texts):
     """A documents table; the ids are the texts' positions unless given as pairs."""
     pairs = [t if isinstance(t, tuple) else (i, t) for i, t in enumerate(texts)]
-    rows = [(i, t, "en", "web" if i % 3 else None, None if t is None else len(t)) for i, t in pairs]
+    rows = [(i, t, "en", "web" if i else None, None if t is None else len(t)) for i, t in pairs]
     return spark.createDataFrame(rows, SCHEMA)
 
 
