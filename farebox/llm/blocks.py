@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 LEAST_RANGES = 64
 
 

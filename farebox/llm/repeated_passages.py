@@ -19,8 +19,10 @@ from farebox.llm.texts import BYTE_VALUES, SpanHash, covered, slices, text_bytes
 
 GRAM = 32
 SLICE_BYTES = 1 << 20
-SORTED_AT_ONCE = 500_000
+SORTED_AT_ONCE = 250_000
 NO_ID = np.iinfo(np.int64).max
+# Neighbouring strings as sent: where the first starts in its block, their number, the document, part of the route.
+PLACE = np.dtype([("start", "u4"), ("number", "u4"), ("doc", "i8"), ("route", "u4")])
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
@@ -70,9 +72,10 @@ def _as_runs(starts: np.ndarray) -> np.ndarray:
 def _repeats(table: pa.Table, length: int) -> pa.Table:
     """Of the strings met in one task, those that equal an earlier one: ``block`` and where they start."""
     texts = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["text"]]
-    places = [np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 4) for x in table["places"]]
+    places = [np.frombuffer(x.as_buffer(), PLACE) for x in table["places"]]
     block = np.repeat(table["block"].to_numpy(), [len(p) for p in places])
-    text, (start, number, doc, route) = np.concatenate(texts), np.concatenate(places).T
+    text, places = np.concatenate(texts), np.concatenate(places)
+    start, number, doc, route = (places[name].astype(np.int64) for name in PLACE.names)
     size = number + length - 1
     at = np.cumsum(size) - size
     order = np.argsort(route, kind="stable")
@@ -155,7 +158,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, gram: int = GRA
             own, copies = members[~copy[members]], members[copy[members]]
             out["range"].append(k)
             out["text"].append(_gather(data, start[own], number[own] + length - 1).tobytes())
-            out["places"].append(np.stack([start[own], number[own], doc[own], route[own].view(np.int64)], axis=1).tobytes())
+            places = np.empty(len(own), PLACE)
+            places["start"], places["number"], places["doc"], places["route"] = start[own], number[own], doc[own], route[own] >> np.uint64(32)
+            out["places"].append(places.tobytes())
             out["copies"].append(np.stack([start[copies], number[copies]], axis=1).tobytes())
         block = np.full(len(out["range"]), (table["block"][0].as_py() if len(table) else 0))
         return pa.table(
