@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from farebox.llm.blocks import answers, count_blocks, cuts, hashes_by_range, in_blocks, in_order
 from farebox.llm.suffix_order import sort_suffixes
-from farebox.llm.texts import BYTE_VALUES, SpanHash, covered, slices, text_bytes, whole_windows
+from farebox.llm.texts import BYTE_VALUES, SpanHash, covered, mixed, slices, text_bytes, whole_windows
 
 GRAM = 32
 SLICE_BYTES = 1 << 20
@@ -39,7 +39,8 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
         width += step
     anchor = (low[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    return at[first], np.diff(np.append(first, len(at))), hashes[anchor[first]]
+    # Lowest hashes are low; mixed again they spread over all value ranges.
+    return at[first], np.diff(np.append(first, len(at))), mixed(hashes[anchor[first]])
 
 
 def _slices(table: pa.Table):
