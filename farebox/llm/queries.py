@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.bpe import encode_and_decode
+from farebox.llm.packing import assign_sequences, token_pieces
 from farebox.llm.repeated_passages import remove_repeated_passages
 from farebox.llm.repeated_windows import remove_repeated_windows
+from farebox.llm.storage import stored
 from farebox.session import table_path
 
 
@@ -14,6 +19,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def tokenizer_file() -> str:
+    """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words in 35-word sequences found elsewhere too, and a digest of the rest."""
     out = remove_repeated_windows(documents(spark, tables_dir))
@@ -24,3 +34,24 @@ def repeated_byte_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: bytes, bytes in 100-byte strings that start earlier too, and a digest of the rest."""
     out = remove_repeated_passages(documents(spark, tables_dir))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokens_there_and_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: number of tokens, and digests of the ids and of the text decoded from them."""
+    out = encode_and_decode(documents(spark, tables_dir), tokenizer_file())
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return out.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document: its place in a sequence of 2048 tokens, and a checksum of its ids."""
+    pieces = token_pieces(documents(spark, tables_dir), tokenizer_file())
+    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces")
+    return assign_sequences(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
