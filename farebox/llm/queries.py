@@ -12,6 +12,7 @@ from farebox.llm.packing import assign_sequences, token_pieces
 from farebox.llm.repeated_passages import remove_repeated_passages
 from farebox.llm.repeated_windows import remove_repeated_windows
 from farebox.llm.storage import stored
+from farebox.llm.toxicity import held_out, learn, score
 from farebox.session import table_path
 
 
@@ -55,3 +56,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_sequences(pieces).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the learned probability that it is toxic, and whether that is at least 0.7."""
+    docs = documents(spark, tables_dir)
+    model = learn(docs, spark.read.parquet(table_path(tables_dir, "labels")))
+    return score(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

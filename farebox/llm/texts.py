@@ -44,12 +44,15 @@ def slices(batch: pa.RecordBatch, column: str, most: int):
         at = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and each text's first word (one more entry than texts)."""
+def words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and each text's first word (one more entry than texts).
+
+    ``parting`` tells for each byte value whether it lies between words.
+    """
     if not len(data):
         zero = np.zeros(0, np.int64)
         return zero, zero, np.zeros(len(offsets), np.int64)
-    letter = ~SPACE[data]
+    letter = ~parting[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before, after = np.empty_like(letter), np.empty_like(letter)
