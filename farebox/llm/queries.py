@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from farebox.llm.bpe import encode_and_decode
 from farebox.llm.packing import assign_sequences, token_pieces
+from farebox.llm.personal_data import find_personal_data
 from farebox.llm.repeated_passages import remove_repeated_passages
 from farebox.llm.repeated_windows import remove_repeated_windows
+from farebox.llm.site_lines import judge_documents
 from farebox.llm.storage import stored
 from farebox.llm.toxicity import held_out, learn, score
 from farebox.session import table_path
@@ -65,3 +67,22 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: measures of its text, and whether enough is left without the lines its host repeats."""
+    return judge_documents(documents(spark, tables_dir))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many addresses and numbers of each kind, a digest of these, and all spans found."""
+    out = find_personal_data(documents(spark, tables_dir))
+    counted = ("email", "ip", "card", "phone")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    of_kinds = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
+    return out.select(
+        "doc_id",
+        *(F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in counted),
+        F.sha2(joined(of_kinds(*counted)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
