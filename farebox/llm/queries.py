@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.bpe import encode_and_decode
+from farebox.llm.near_duplicates import near_duplicate_groups
+from farebox.llm.near_vectors import near_vector_groups
 from farebox.llm.packing import assign_sequences, token_pieces
 from farebox.llm.personal_data import find_personal_data
 from farebox.llm.repeated_passages import remove_repeated_passages
@@ -86,3 +88,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined(of_kinds(*counted)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of shingles and its group of near duplicates."""
+    return near_duplicate_groups(documents(spark, tables_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: how many others point almost the same way, and the group they form."""
+    return near_vector_groups(spark.read.parquet(table_path(tables_dir, "embeddings")))
