@@ -24,7 +24,7 @@ from farebox.llm.texts import LOWER, SpanHash, mixed, slices, text_bytes, whole_
 COORDINATES = 64
 MATCHES = 32  # of 64; texts with a similarity of 0.75 agree in fewer with a chance of 5 in a million
 FACTORS, SHIFTS = np.random.default_rng(64).integers(1, 2**63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
-DOCS_PER_BLOCK = 10_000
+DOCS_PER_BLOCK = 4_000
 COMPARED_TOGETHER = 20_000
 
 
@@ -209,7 +209,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     part = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
     members = members.select(F.col("node").alias("doc_id"), part.alias("part"))
     tasks = max(64, sets.count() // 1000)
-    compared = docs.select("doc_id", "text").join(members, "doc_id").withColumn("task", F.pmod("part", F.lit(tasks)))
+    # Members grow with the corpus, so this join deals out both sides at every size.
+    compared = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").withColumn("task", F.pmod("part", F.lit(tasks)))
     links = compared.groupBy("task").applyInArrow(lambda table: _confirm(table, size, percent), "a bigint, b bigint")
     linked = components(links)
     named = (
