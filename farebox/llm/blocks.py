@@ -22,12 +22,12 @@ RANGE_BYTES = 8 << 20
 LEAST_RANGES = 64
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``block, doc_id, text`` dealt to blocks of about ``block_bytes``, and the number of value ranges to use."""
+def in_blocks(docs: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """``block, doc_id, text`` and columns to carry, dealt to blocks, and the number of value ranges to use."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = math.ceil(total / block_bytes) or 1
+    count = math.ceil(total / BLOCK_BYTES) or 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-    return docs.select(block.alias("block"), "doc_id", "text"), max(LEAST_RANGES, total // RANGE_BYTES)
+    return docs.select(block.alias("block"), "doc_id", "text", *carry), max(LEAST_RANGES, total // RANGE_BYTES)
 
 
 def in_order(table: pa.Table) -> pa.Table:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import stored
 from farebox.llm.texts import slices
 
 CLASSES = 256
@@ -164,3 +165,15 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     within = Window.partitionBy("sequence_id").orderBy(F.desc("_size"), "_rank").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(within), F.lit(0))
     return placed.withColumn("offset", offset).drop("_size", "_of", "_rank", "_from", "_to", "_each", "_first")
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
+    """Where every piece of every document lies: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+
+    The ids themselves are those of ``token_pieces``; their checksum stands for
+    them here, so that placing the pieces moves a few bytes for each.
+    """
+    pieces = token_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return assign_sequences(stored(pieces, "token_pieces"), capacity).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from farebox.llm.bpe import encode_and_decode
 from farebox.llm.near_duplicates import near_duplicate_groups
 from farebox.llm.near_vectors import near_vector_groups
-from farebox.llm.packing import assign_sequences, token_pieces
+from farebox.llm.packing import pack_documents
 from farebox.llm.personal_data import find_personal_data
 from farebox.llm.repeated_passages import remove_repeated_passages
 from farebox.llm.repeated_windows import remove_repeated_windows
 from farebox.llm.site_lines import judge_documents
-from farebox.llm.storage import stored
 from farebox.llm.toxicity import held_out, learn, score
 from farebox.session import table_path
 
@@ -55,11 +54,7 @@ def tokens_there_and_back(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: its place in a sequence of 2048 tokens, and a checksum of its ids."""
-    pieces = token_pieces(documents(spark, tables_dir), tokenizer_file())
-    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces")
-    return assign_sequences(pieces).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    return pack_documents(documents(spark, tables_dir), tokenizer_file())
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from farebox.llm.blocks import answers, count_blocks, cuts, hashes_by_range, in_blocks, in_order
 from farebox.llm.suffix_order import sort_suffixes
@@ -109,7 +110,7 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([pa.table({"block": pa.array(each, pa.int32()), "runs": pa.array(runs, pa.binary())}), copies])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100, gram: int = GRAM, common: int = 200) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, gram: int = GRAM, common: int = 200, carry: tuple[str, ...] = ()) -> DataFrame:
     """Texts without the bytes of any ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in
@@ -122,9 +123,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, gram: int = GRA
     input row; ``kept`` is the remaining bytes, which may begin or end inside a
     character. A null text is empty, a null ``doc_id`` comes after all others,
     and rows with one ``doc_id`` count as following each other in the order of
-    their texts. Other columns are ignored.
+    their texts. Of the other columns, those named in ``carry`` follow unchanged.
     """
-    blocks, ranges = in_blocks(docs)
+    blocks, ranges = in_blocks(docs, carry)
     gram = min(gram, length)
 
     def send_anchors(table: pa.Table) -> pa.Table:
@@ -193,6 +194,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, gram: int = GRA
                 "n_removed": count(gone),
                 "n_spans": count(opens),
                 "kept": pa.array(kept, pa.binary()),
+                **{name: table[name] for name in carry},
             }
         )
 
@@ -202,6 +204,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, gram: int = GRA
         send_strings, "range int, block int, text binary, places binary, copies binary"
     )
     repeats = strings.groupBy("range").applyInArrow(find_repeats, "block int, runs binary")
-    return by_block.cogroup(repeats.groupBy("block")).applyInArrow(
-        remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    )
+    schema = StructType.fromDDL("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    schema = StructType([*schema, *(docs.schema[name] for name in carry)])
+    return by_block.cogroup(repeats.groupBy("block")).applyInArrow(remove, schema)

@@ -132,3 +132,14 @@ def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(model.scores(part["text"]))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(rate, "doc_id bigint, score double")
+
+
+def without_toxic(docs: DataFrame, model: FactorizationMachine, limit: float = 0.7) -> DataFrame:
+    """The rows whose text scores below ``limit``, with all their columns."""
+
+    def pick(batches):
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                yield part.filter(pa.array(model.scores(part["text"]) < limit))
+
+    return docs.mapInArrow(pick, docs.schema)
