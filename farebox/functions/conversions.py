@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from farebox.schemas import DOUBLE_FIELDS, INT_FIELDS, TIMESTAMP_FIELDS
 
 # An integer field: optional sign, digits, optionally a dot and more digits.
-# Group 1 is the integer part that becomes the value.
-INT_TEXT = r"^([+-]?[0-9]+)(?:[.][0-9]*)?$"
+# Group 1 is the integer part that becomes the value. (``\z`` is the very end;
+# ``$`` would also accept a line break there.)
+INT_TEXT = r"^([+-]?[0-9]+)(?:[.][0-9]*)?\z"
 
 # A double field: decimal or exponent notation, or NaN or Infinity.
-DOUBLE_TEXT = r"^(?:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+DOUBLE_TEXT = r"^(?:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 # The one accepted timestamp layout; values are wall-clock times in UTC.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"

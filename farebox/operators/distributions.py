@@ -156,6 +156,10 @@ def summarize(trips: DataFrame, measures=MEASURES) -> DataFrame:
     )
 
 
+# Groups in which the tasks' sketches are merged before the last merge.
+SKETCH_GROUPS = 256
+
+
 def approx_quantiles(
     trips: DataFrame,
     measures=tuple(m for m, _, _ in MEASURES),
@@ -164,19 +168,28 @@ def approx_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of each measure, each an actual value within ``rank_error * n`` ranks.
 
-    Spark's percentile sketch has a relative rank error of ``1 / accuracy``; the
-    accuracy is set ten times finer than ``rank_error``. All sketches are built
-    in one aggregation whose buffers are merged map-side, so no task ever sees
-    more than a sketch per partition.
+    Each task builds small sketches; these are merged in ``SKETCH_GROUPS``
+    groups of tasks first and then across groups, so no task merges one sketch
+    per input split. A sketch's size is set so that its rank error is a
+    fraction of ``rank_error``.
     """
-    accuracy = max(int(round(10.0 / rank_error)), 100)
+    size = min(65535, max(200, int(4.0 / rank_error)))
+    by_group = trips.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("tasks")).agg(
+        *[F.count(finite_or_null(m)).alias(f"n_{m}") for m in measures],
+        *[F.kll_sketch_agg_double(finite_or_null(m), size).alias(f"s_{m}") for m in measures],
+    )
+    merged = by_group.agg(
+        *[F.coalesce(F.sum(f"n_{m}"), F.lit(0)).alias(f"n_{m}") for m in measures],
+        *[F.kll_merge_agg_double(F.when(F.col(f"n_{m}") > 0, F.col(f"s_{m}")), size).alias(f"s_{m}") for m in measures],
+    )
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    aggs = []
-    for m in measures:
-        x = finite_or_null(m)
-        aggs.append(F.count(x).alias(f"n_{m}"))
-        aggs.append(F.percentile_approx(x, qs, accuracy).alias(f"v_{m}"))
-    one = trips.agg(*aggs)
+    one = merged.select(
+        *[f"n_{m}" for m in measures],
+        *[
+            F.when(F.col(f"n_{m}") > 0, F.kll_sketch_get_quantile_double(f"s_{m}", qs)).alias(f"v_{m}")
+            for m in measures
+        ],
+    )
     items = []
     for m in measures:
         for i, q in enumerate(quantiles):
@@ -208,19 +221,19 @@ def fare_component_gaps(trips: DataFrame) -> DataFrame:
 
     ``gap_cents`` is ``round(100 * total) - sum(round(100 * component))``, with
     missing components counted as zero; it is NULL when the total or any
-    component is not finite or the total is missing. A gap of 0 is a
+    component is not finite or too large for whole cents, or the total is missing. A gap of 0 is a
     consistent charge; a steady gap such as 175 points at a fee the record
     does not carry.
     """
     def cents(c: str) -> Column:
-        return F.round(F.col(c) * F.lit(100.0)).cast("bigint")
+        return F.round(F.col(c) * F.lit(100.0)).try_cast("bigint")
 
-    parts = [F.coalesce(cents(c), F.lit(0).cast("bigint")) for c in FARE_COMPONENTS]
+    parts = [F.when(F.col(c).isNotNull(), cents(c)).otherwise(0) for c in FARE_COMPONENTS]
     total = parts[0]
     for p in parts[1:]:
-        total = total + p
+        total = F.try_add(total, p)
     finite = is_finite("total_amount")
     for c in FARE_COMPONENTS:
         finite = finite & (F.col(c).isNull() | is_finite(c))
-    gap = F.when(finite, cents("total_amount") - total)
+    gap = F.when(finite, F.try_subtract(cents("total_amount"), total))
     return trips.groupBy(gap.alias("gap_cents")).agg(F.count(F.lit(1)).alias("rides_count"))

@@ -85,8 +85,10 @@ def typed_trips(messages: DataFrame, columns=None) -> DataFrame:
     message fields they need are parsed; JSON parsing dominates the cost of
     every job, so narrow jobs ask for narrow trips.
     """
-    schema = record_schema(columns)
-    records = flatten_record(parse_records(decode_envelope(messages), schema))
+    record = F.from_json(utf8_text("value"), record_schema(columns))
+    # Expanded by inline, a filter on a field stays above the parsing; on a
+    # plain projection Spark would push it below and parse every payload twice.
+    records = messages.select(F.inline(F.array(record)))
     trips = type_fields(records)
     if columns is None or "duration_mins" in columns:
         trips = with_duration(trips)

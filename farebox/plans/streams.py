@@ -26,10 +26,12 @@ from farebox.operators import distributions as D
 from farebox.operators.lookups import enrich, with_payment
 from farebox.operators.records import cleaned, decode_envelope, event_times, raw_codes, typed_trips
 from farebox.operators.windows import window_counts, with_lateness
-from farebox.session import prepare, run_dir
+from farebox.session import prepare, run_dir, table_path
 from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes
+from farebox.streaming import storage
 from farebox.streaming.sinks import (
     append_to_table,
+    current,
     default_state_partitions,
     latest,
     materialize,
@@ -70,8 +72,11 @@ class Output:
         return Output(f"{base}/result", f"{base}/checkpoint")
 
 
-def table_source(tables_dir: str, topic: str | None = DEFAULT_TOPIC) -> MessageSource:
-    """The ``trip_messages`` table of a tables folder, as one stream."""
+def table_source(spark: SparkSession, tables_dir: str, topic: str | None = DEFAULT_TOPIC) -> MessageSource:
+    """The ``trip_messages`` table of a tables folder, one file or a folder of them, as one stream."""
+    path = table_path(tables_dir, "trip_messages")
+    if storage.is_folder(spark, path):
+        return MessageSource(path, topic=topic)
     return MessageSource(tables_dir.rstrip("/"), file_glob="trip_messages.parquet", topic=topic)
 
 
@@ -83,10 +88,9 @@ def _run(spark, stream: DataFrame, out: Output, mode: str, finish=None, name=Non
         mode=mode,
         finish=finish,
         query_name=name,
-        partitions=default_state_partitions(spark),
     )
     run_until_idle(query)
-    return spark.read.parquet(out.path)
+    return current(spark, out.path) if mode == "complete" else spark.read.parquet(out.path)
 
 
 def _typed(spark: SparkSession, source: MessageSource, columns=None) -> DataFrame:
@@ -297,7 +301,7 @@ def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> Dat
 
 def _over_table(job: Callable, name: str) -> Callable[[SparkSession, str], DataFrame]:
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return job(spark, table_source(tables_dir), Output.fresh(spark, name))
+        return job(spark, table_source(spark, tables_dir), Output.fresh(spark, name))
 
     run.__name__ = name
     run.__doc__ = f"{job.__doc__.splitlines()[0]} Streams the trip_messages table of ``tables_dir``."
@@ -333,11 +337,11 @@ def archive_raw_messages(spark: SparkSession, tables_dir: str, topic: str = DEFA
     """Archive every raw message of ``topic`` from the trip_messages table to a new named table."""
     out = Output.fresh(spark, "archive_raw_messages")
     table = f"raw_trip_messages_{uuid.uuid4().hex[:12]}"
-    return archive_raw_messages_from(spark, table_source(tables_dir, topic), out, table)
+    return archive_raw_messages_from(spark, table_source(spark, tables_dir, topic), out, table)
 
 
 def archive_enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the labelled trips of the trip_messages table to a new named table."""
     out = Output.fresh(spark, "archive_enriched_trips")
     table = f"enriched_trips_{uuid.uuid4().hex[:12]}"
-    return archive_enriched_trips_from(spark, table_source(tables_dir), out, table)
+    return archive_enriched_trips_from(spark, table_source(spark, tables_dir), out, table)

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.streaming import storage
 
 BATCH_ID = "batch_id"
+VERSION = "version"
+KEPT_VERSIONS = 5
 
 
 class CheckpointMismatch(RuntimeError):
@@ -112,8 +114,10 @@ def materialize(
     """Keep a streaming query's current result readable as Parquet at ``path``.
 
     - ``append``: new final rows are added with the file sink; read ``path``.
-    - ``complete``: the whole result is rewritten after each batch, after
-      ``finish`` (a batch transformation such as percentages or a sort).
+    - ``complete``: the whole result, after ``finish`` (a batch transformation
+      such as percentages or a sort), is written after each batch to a folder
+      of its own, ``path/version=N``; :func:`current` reads the newest complete
+      one. A few older ones stay for readers that have opened them.
     - ``update``: each batch's changed rows are written under
       ``path/batch_id=N``; :func:`latest` folds them into the current result.
 
@@ -130,9 +134,17 @@ def materialize(
         with state_partitions(spark, partitions):
             return _trigger(writer, trigger).start()
 
+    written: list[str] = []
+
     def write_complete(batch: DataFrame, batch_id: int) -> None:
+        version = f"{path.rstrip('/')}/{VERSION}={batch_id}"
+        if storage.exists(spark, f"{version}/_SUCCESS"):  # written before a restart, perhaps being read
+            return
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("overwrite").parquet(version)
+        written.append(version)
+        if len(written) > KEPT_VERSIONS:
+            storage.remove(spark, written.pop(0))
 
     def write_update(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
@@ -148,6 +160,16 @@ def materialize(
         return _trigger(writer, trigger).start()
 
 
+def current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result that a ``complete`` mode stream keeps at ``path``."""
+    versions = [int(name.partition("=")[2]) for name in storage.names(spark, path) if name.startswith(f"{VERSION}=")]
+    for version in sorted(versions, reverse=True):
+        folder = f"{path.rstrip('/')}/{VERSION}={version}"
+        if storage.exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
+    raise FileNotFoundError(f"no complete result at {path} yet")
+
+
 def latest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Fold an update-mode change log into each key's latest row."""
     values = [c for c in changes.columns if c not in keys and c != BATCH_ID]
@@ -155,14 +177,16 @@ def latest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return changes.groupBy(*keys).agg(latest_row).select(*keys, "_row.*")
 
 
-def run_until_idle(query: StreamingQuery, timeout_s: float = 3600.0) -> StreamingQuery:
+def run_until_idle(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a query with an ``availableNow`` trigger to consume its input and stop.
 
-    Raises the query's own error if it failed, and a timeout error if it is
-    still running after ``timeout_s`` seconds (the query is stopped then).
+    Waits as long as that takes, unless ``timeout_s`` limits it: a query still
+    running then is stopped and a timeout error raised. A failed query raises
+    its own error.
     """
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     err = query.exception()

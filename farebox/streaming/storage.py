@@ -54,3 +54,20 @@ def is_within(spark: SparkSession, child: str, parent: str) -> bool:
     c = qualified(spark, child).rstrip("/")
     p = qualified(spark, parent).rstrip("/")
     return c == p or c.startswith(p + "/")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -20,7 +20,7 @@ def test_integers(spark):
     assert _one(spark, to_int, values) == [1, 2, 3, 1, 1, -1, 1, 0, 12, 2147483647]
 
 
-@pytest.mark.parametrize("text", ["", "abc", "1e2", "3000000000", ".5", "-2147483649", "1,5", "0x10", None])
+@pytest.mark.parametrize("text", ["", "abc", "1e2", "3000000000", ".5", "-2147483649", "1,5", "0x10", "5\n", "5\r", None])
 def test_bad_integers_are_null(spark, text):
     assert _one(spark, to_int, [text]) == [None]
 
@@ -72,3 +72,8 @@ def test_duration_rounds_half_away_from_zero(spark):
     got = [r[0] for r in df.select(duration_minutes("a", "b")).collect()]
     assert got == [0.0, 1.0, 1.0, 2.0, 3.0, 0.0, -1.0, -2.0, 0.0]
     assert all(str(x) != "-0.0" for x in got)
+
+
+@pytest.mark.parametrize("text", ["5\n", "1.5\r", "NaN\n"])
+def test_a_line_break_is_not_part_of_a_double(spark, text):
+    assert _one(spark, to_double, [text]) == [None]

@@ -110,3 +110,14 @@ def test_no_python_in_aggregation_plans(spark):
     for out in [D.summarize(df), D.approx_quantiles(df), D.histogram(df, "trip_distance", 1.0)]:
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
+
+
+def test_charges_too_large_for_cents_have_no_gap(spark):
+    from farebox.operators.distributions import FARE_COMPONENTS, fare_component_gaps
+
+    rows = [(10.0, 10.0), (1e18, 10.0), (10.0, 1e18), (9e16, -9e16)]
+    charges = spark.createDataFrame(rows, "total_amount double, fare_amount double")
+    for name in FARE_COMPONENTS[1:]:
+        charges = charges.selectExpr("*", f"cast(null as double) as {name}")
+    got = {r.gap_cents: r.rides_count for r in fare_component_gaps(charges).collect()}
+    assert got == {0: 1, None: 3}

@@ -59,3 +59,11 @@ def test_redelivery_report_reads_only_envelope_keys(spark, tables_small):
     plan = _plan(batch.redelivery_report(spark, tables_small))
     schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0]
     assert "value" not in schema and "partition:int" in schema and "offset:bigint" in schema
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["sliding_window_counts", "tumbling_window_counts", "windowed_rides_by_pickup_zone", "hourly_rides_by_borough"],
+)
+def test_window_counts_parse_each_payload_once(spark, tables_small, name):
+    assert _plan(getattr(batch, name)(spark, tables_small)).count("from_json(") == 1

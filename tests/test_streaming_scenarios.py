@@ -99,18 +99,49 @@ def test_checkpoint_inside_table_is_refused(spark, scratch):
         S.archive_raw_messages_from(spark, source, Output(table_dir, os.path.join(table_dir, "ckpt")), "inside_t")
 
 
-def test_new_checkpoints_get_one_state_partition_per_core(spark, late_source, scratch):
+def test_new_checkpoints_take_the_session_number_of_state_partitions(spark, late_source, scratch):
     import json
 
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, "200")
+    spark.conf.set(key, "5")
     try:
         out = _out(scratch, "parts")
         S.running_ride_counts_from(spark, late_source, out)
-        assert spark.conf.get(key) == "200"
+        assert spark.conf.get(key) == "5"
     finally:
         spark.conf.set(key, before)
     with open(os.path.join(out.checkpoint, "offsets", "0")) as f:
         meta = json.loads(f.read().splitlines()[1])
-    assert meta["conf"][key] == str(spark.sparkContext.defaultParallelism)
+    assert meta["conf"][key] == "5"
+
+
+def test_a_table_of_many_files_streams_like_one_of_a_single_file(spark, tables_small, scratch):
+    messages = spark.read.parquet(os.path.join(tables_small, "trip_messages.parquet"))
+    messages.repartition(4).write.parquet(os.path.join(scratch, "trip_messages.parquet"))
+    for job in (S.running_ride_counts, S.watermarked_window_counts, S.raw_codes_view):
+        whole, parts = (sorted(map(str, job(spark, folder).collect())) for folder in (tables_small, scratch))
+        assert whole and whole == parts
+
+
+def test_complete_results_stay_readable_between_batches(spark, scratch):
+    from farebox.operators.distributions import counts_by
+    from farebox.operators.records import typed_trips
+    from farebox.streaming.sinks import current, materialize
+
+    folder = os.path.join(scratch, "in")
+    write_batches(spark, folder, [[{"passenger_count": "1"}]] * 12)
+    source = MessageSource(folder, file_glob="batch_*.parquet", max_files_per_trigger=1)
+    stream = counts_by(typed_trips(source.read(spark), ["passenger_count"]), "passenger_count")
+    out = os.path.join(scratch, "out")
+    query, seen = materialize(stream, out, os.path.join(scratch, "ckpt"), mode="complete"), []
+    while query.isActive:
+        try:
+            result = current(spark, out)
+        except FileNotFoundError:
+            assert not seen
+            continue
+        (row,) = result.collect()
+        seen.append(row[1])
+    (row,) = current(spark, out).collect()
+    assert seen == sorted(seen) and row[1] == 12
