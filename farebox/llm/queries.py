@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.bpe import encode_and_decode
+from farebox.llm.license_scan import scan_licenses
 from farebox.llm.near_duplicates import near_duplicate_groups
 from farebox.llm.near_vectors import near_vector_groups
 from farebox.llm.packing import pack_documents
@@ -93,3 +94,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector: how many others point almost the same way, and the group they form."""
     return near_vector_groups(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice found in the documents, with its coverage and place."""
+    return scan_licenses(documents(spark, tables_dir))
