@@ -1,70 +1,175 @@
-"""License notices found by winnowed fingerprints and confirmed by banded alignment."""
+"""License notices found by winnowed fingerprints and confirmed by banded alignment.
+
+Of every few neighbouring word triples of a notice's wording the one with the
+lowest hash is a fingerprint. An inverted index of them is looked up for all
+triples of a text; where enough fingerprints of a notice agree on its place,
+the wording is aligned with the words there, allowing changed, missing and
+added words.
+"""
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Opening words of common license notices.
-TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "reserved": "All rights reserved.",
-}
-GRAM, WINDOW, BAND = 3, 3, 4
-WORD = re.compile(r"\w+")
-
-
-def fingerprints(words: list[str]) -> dict[tuple, int]:
-    """The winnowed word triples of a template and where they start."""
-    grams = [tuple(words[k : k + GRAM]) for k in range(len(words) - GRAM + 1)]
-    windows = [range(k, min(k + WINDOW, len(grams))) for k in range(max(1, len(grams) - WINDOW + 1))]
-    return {grams[k]: k for k in {min(w, key=lambda k: grams[k]) for w in windows}}
-
-
-def align(template: list[str], words: list[str], shift: int, low: int) -> tuple[int, int, int]:
-    """Most template words matched in order near the diagonal ``shift``, from word ``low`` on; first and last word matched."""
-    best = {}
-    for i, word in enumerate(template):
-        for j in range(max(low, i + shift - BAND), min(len(words), i + shift + BAND + 1)):
-            options = [best.get((i - 1, j), (0, j, j)), best.get((i, j - 1), (0, j, j))]
-            if word == words[j]:
-                n, first, _ = best.get((i - 1, j - 1), (0, j, j))
-                options.append((n + 1, first if n else j, j))
-            best[i, j] = max(options, key=lambda o: o[0])
-    return max(best.values(), key=lambda o: o[0])
-
-
-def scan_licenses(docs: DataFrame, least: float = 0.8) -> DataFrame:
+from farebox.llm.license_texts import NOTICES
+from farebox.llm.texts import LOWER, SpanHash, slices, text_bytes, whole_windows, word_hashes, words
+
+GRAM, WINDOW = 3, 4
+WIDEST_BAND = 16
+SLICE_BYTES = 4 << 20
+ALIGNED_AT_ONCE = 4096
+# All ASCII characters but letters and digits lie between words.
+PARTING = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+ONE_MATCH = 1 << 40
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of every word whatever its case, and each text's first word."""
+    starts, ends, firsts = words(data, offsets, PARTING)
+    return starts, ends, word_hashes(LOWER[data], starts, ends), firsts
+
+
+def fingerprints(grams: np.ndarray) -> np.ndarray:
+    """Places of the lowest hash of every ``WINDOW`` neighbours."""
+    size = min(WINDOW, len(grams))
+    windows = np.lib.stride_tricks.sliding_window_view(grams, size)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
+class Notices:
+    """The wordings as word hashes, and the inverted index of their fingerprints."""
+
+    def __init__(self, notices: list[tuple[str, str]]):
+        self.names = [name for name, _ in notices]
+        self.words, keys, of, at = [], [], [], []
+        for k, (_, text) in enumerate(notices):
+            data, offsets = text_bytes(pa.array([text]))
+            hashes = hashed_words(data, offsets)[2]
+            grams = SpanHash(hashes).windows(GRAM)
+            places = fingerprints(grams)
+            self.words.append(hashes)
+            keys.append(grams[places])
+            of.append(np.full(len(places), k))
+            at.append(places)
+        keys, of, at = map(np.concatenate, (keys, of, at))
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.of, self.at = keys[order], of[order], at[order]
+        self.needed = np.maximum(1, np.bincount(self.of) // 8)
+
+    def band(self, notice: int) -> int:
+        """By how many words an aligned word may be off: a quarter of the wording, up to a limit."""
+        return min(WIDEST_BAND, len(self.words[notice]) // 4)
+
+    def candidates(self, hashes: np.ndarray, firsts: np.ndarray):
+        """For each notice, the words at which it may start: an eighth of its fingerprints agree within the band."""
+        places = whole_windows(firsts, GRAM)
+        grams = SpanHash(hashes).windows(GRAM)[places]
+        low, high = np.searchsorted(self.keys, grams), np.searchsorted(self.keys, grams, "right")
+        found = np.flatnonzero(high > low)
+        times = (high - low)[found]
+        entry = np.repeat(low[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        starts, of = np.repeat(places[found], times) - self.at[entry], self.of[entry]
+        texts = np.searchsorted(firsts, np.repeat(places[found], times), "right") - 1
+        for notice in np.unique(of):
+            here, band = of == notice, self.band(notice)
+            start, text = starts[here], texts[here]
+            # Places of different texts lie too far apart to count together.
+            keys = start + text * (len(self.words[notice]) + 2 * band + 1)
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            votes = np.searchsorted(keys, keys + band, "right") - np.searchsorted(keys, keys - band)
+            new = np.diff(keys, prepend=keys[0] - 1) != 0
+            chosen = order[new & (votes >= self.needed[notice])]
+            yield notice, text[chosen], start[chosen]
+
+
+def align(wording: np.ndarray, hashes: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray, band: int):
+    """Most words of ``wording`` found in order near each start, within words ``low`` to ``high``; first and last of them.
+
+    A cell holds the number of matches so far and, below it, the first word
+    matched, so that of equally good alignments the shorter one wins.
+    """
+    around = starts[:, None] + np.arange(-band, band + 1)
+    best = np.zeros((len(starts), 2 * band + 2), np.int64)  # the last column stays empty
+    most, last = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    rows = np.arange(len(starts))
+    for i, word in enumerate(wording):
+        j = around + i
+        same = (j >= low[:, None]) & (j < high[:, None]) & (hashes[np.clip(j, 0, len(hashes) - 1)] == word)
+        before = best[:, :-1]
+        matched = np.where(same, np.where(before == 0, j, before) + ONE_MATCH, 0)
+        top = matched.argmax(axis=1)
+        value = matched[rows, top]
+        better = value // ONE_MATCH > most // ONE_MATCH
+        most, last = np.where(better, value, most), np.where(better, j[rows, top], last)
+        best[:, :-1] = np.maximum.accumulate(np.maximum(matched, np.maximum(before, best[:, 1:])), axis=1)
+    return most // ONE_MATCH, most % ONE_MATCH, last
+
+
+def apart(found: list[tuple]) -> list[tuple]:
+    """Of overlapping finds ``(text, first, last, matches, coverage, notice)`` those with most matches."""
+    kept: list[tuple[int, int, int]] = []
+    out = []
+    for find in sorted(found, key=lambda f: (-f[3], -f[4], f)):
+        text, first, last = find[:3]
+        at = bisect_left(kept, (text, first, last))
+        after = at < len(kept) and kept[at][0] == text and kept[at][1] <= last
+        before = at > 0 and kept[at - 1][0] == text and kept[at - 1][2] >= first
+        if not after and not before:
+            kept.insert(at, (text, first, last))
+            out.append(find)
+    return sorted(out)
+
+
+def find_notices(texts, notices: Notices, least: float) -> list[tuple]:
+    """``(text, notice, coverage, start, stop)`` for all texts of a column, places in code points."""
+    data, offsets = text_bytes(texts)
+    starts, ends, hashes, firsts = hashed_words(data, offsets)
+    found = []
+    if len(hashes) >= GRAM:
+        for notice, owners, places in notices.candidates(hashes, firsts):
+            size = len(notices.words[notice])
+            for k in range(0, len(places), ALIGNED_AT_ONCE):
+                text, at = owners[k : k + ALIGNED_AT_ONCE], places[k : k + ALIGNED_AT_ONCE]
+                n, first, last = align(notices.words[notice], hashes, at, firsts[text], firsts[text + 1], notices.band(notice))
+                good = n >= least * size
+                columns = (text[good], first[good], last[good], n[good], n[good] / size)
+                found += [(*row, int(notice)) for row in zip(*(c.tolist() for c in columns), strict=True)]
+    if not found:
+        return []
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    place = lambda text, byte: int(points[byte] - points[offsets[text]])
+    return [(t, notices.names[k], share, place(t, starts[a]), place(t, ends[b])) for t, a, b, _, share, k in apart(set(found))]
+
+
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.85) -> DataFrame:
     """``doc_id, license, coverage, start, stop``: notices of which at least ``least`` of the words are found.
 
-    Places are in code points. Null and empty texts give no rows; repeated rows
-    repeat theirs; other columns are ignored.
+    ``notices`` are pairs of a name and a wording of three words or more.
+    Places are in code points, ``stop`` exclusive. Of overlapping notices the
+    one with most matching words is returned. Null and empty texts give no
+    rows; repeated rows repeat theirs; other columns are ignored.
     """
-    templates = {name: WORD.findall(text.lower()) for name, text in TEMPLATES.items()}
-    index: dict[tuple, list] = {}
-    for name, words in templates.items():
-        for gram, at in fingerprints(words).items():
-            index.setdefault(gram, []).append((name, at))
+    known = Notices(notices)
 
     def scan(batches):
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                places = [m.span() for m in WORD.finditer(text or "")]
-                words, done = [text[a:b].lower() for a, b in places], {}
-                for k, gram in enumerate(zip(words, words[1:], words[2:], strict=False)):
-                    for name, at in index.get(gram, ()):
-                        if k > done.get(name, -1):
-                            n, first, last = align(templates[name], words, k - at, done.get(name, -1) + 1)
-                            if n >= least * len(templates[name]):
-                                rows.append((doc, name, n / len(templates[name]), places[first][0], places[last][1]))
-                                done[name] = last
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "license", "coverage", "start", "stop"])
+            for part in slices(batch, "text", SLICE_BYTES):
+                rows = find_notices(part["text"], known, least)
+                texts, names, shares, starts, stops = zip(*rows, strict=True) if rows else [()] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part["doc_id"].take(pa.array(texts, pa.int64())).cast(pa.int64()),
+                        pa.array(names, pa.string()),
+                        pa.array(shares, pa.float64()),
+                        pa.array(starts, pa.int64()),
+                        pa.array(stops, pa.int64()),
+                    ],
+                    ["doc_id", "license", "coverage", "start", "stop"],
+                )
 
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, license string, coverage double, start bigint, stop bigint")

@@ -1,10 +1,60 @@
 """License notices in texts made up for the test."""
 
+from __future__ import annotations
+
+import random
+import re
+
+import pytest
+
 from farebox.llm.license_scan import scan_licenses
+from farebox.llm.license_texts import NOTICES
 from tests.llm.conftest import as_documents
 
 
-def test_finds_notices(spark):
-    texts = [None, "", "x y. Licensed under the Apache License, Version 2.0. z", "all rights are free", "All rights reserved. All rights reserved."]
-    rows = sorted(tuple(r) for r in scan_licenses(as_documents(spark, texts)).collect())
-    assert rows == [(2, "apache-2.0", 1.0, 5, 51), (4, "reserved", 1.0, 0, 19), (4, "reserved", 1.0, 21, 40)]
+def found(spark, texts):
+    return sorted(tuple(r) for r in scan_licenses(as_documents(spark, texts)).collect())
+
+
+def test_finds_notices_and_their_places(spark):
+    texts = [None, "", "é y. Licensed under the Apache License, Version 2.0. z", "all rights are free", "All rights reserved. ALL RIGHTS RESERVED."]
+    assert found(spark, texts) == [(2, "Apache-2.0", 1.0, 5, 51), (4, "reserved", 1.0, 0, 19), (4, "reserved", 1.0, 21, 40)]
+
+
+def test_tells_alike_notices_apart(spark):
+    texts = [f"Some words. {text} More words." for _, text in NOTICES]
+    assert [(r[0], r[1], r[2]) for r in found(spark, texts)] == [(k, name, 1.0) for k, (name, _) in enumerate(NOTICES)]
+
+
+def test_finds_edited_notices(spark):
+    rng = random.Random(3)
+    name, text = NOTICES[0]
+    edited = text.split()
+    for k in rng.sample(range(len(edited)), 6):
+        edited[k] = rng.choice(["", "changed", edited[k] + " added"])
+    prose = " ".join(rng.choices(["some", "words", "of", "the", "software"], k=30000))
+    # Half of the wording is no notice.
+    rows = found(spark, [f"{prose} {' '.join(edited)} {prose}", " ".join(text.split()[:80])])
+    assert [r[:2] for r in rows] == [(0, name)] and 0.9 < rows[0][2] < 1
+    assert abs(rows[0][3] - len(prose)) < 20
+
+
+def test_agrees_with_a_plain_search_for_whole_notices(spark, odd_texts):
+    rng = random.Random(4)
+    short = [(n, t) for n, t in NOTICES if len(t) < 100]
+    texts = [t if t is None else t + "\n" + " ".join(rng.choice(short)[1] + "." for _ in range(k % 4)) for k, t in enumerate(odd_texts)]
+    expected = set()
+    for doc, text in enumerate(texts):
+        for name, notice in short:
+            pattern = r"\b" + r"\W+".join(re.findall(r"\w+", notice)) + r"\b"
+            expected |= {(doc, name, 1.0, m.start(), m.end()) for m in re.finditer(pattern, text or "", re.I)}
+    assert set(found(spark, texts)) == expected
+
+
+def test_empty_table(spark):
+    assert found(spark, []) == []
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_repeated_rows_repeat_theirs(spark, copies):
+    assert len(found(spark, [(7, "All rights reserved")] * copies)) == copies
