@@ -18,7 +18,7 @@ from farebox.sources.trip_files import trip_message_stream, trip_messages_from_c
 
 def file_discovery(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Files whose relative path starts with ``prefix``: relative path and size in bytes."""
-    return landing.list_files(spark, root, prefix).select("path", "length")
+    return landing.list_files(spark, root, prefix)
 
 
 def csv_scan(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:

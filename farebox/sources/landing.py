@@ -1,21 +1,21 @@
 """The landing area: trip CSV files under a root folder, found by a path prefix.
 
-Files are discovered with Spark's ``binaryFile`` source (only names and sizes
-are read). Each file is read by its own header: headers are collected first
-(one short read per file), files with the same header are read together by
-Spark's CSV reader, and the layouts are unioned by column name. Reordered
-columns, extra columns and a byte-order mark therefore never shift a value
-into the wrong field, and the bulk of the bytes is only parsed once, by the
-JVM CSV parser.
+Files are listed through Hadoop's file system, which leaves none out. Their
+lines are read by one text scan, whatever their layouts. Each file's first line
+names its columns; every other line is split into cells, and cells go to
+fields by those names. Reordered columns, extra columns and a byte-order mark
+therefore never shift a value into the wrong field.
 """
 
 from __future__ import annotations
 
-import csv
+import re
 import sys
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,213 +24,218 @@ from pyspark.sql import types as T
 from farebox.schemas import TRIP_FIELDS
 from farebox.streaming import storage
 
-# The header reader runs in Python tasks; shipping this module's functions by
-# value lets executors run it without the package installed.
+# Some steps run in Python tasks; shipping this module's functions by value
+# lets executors run them without the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_PREFIX = "tripdata/yellow/"
 CORRUPT = "_corrupt_record"
 BOM = "﻿"
+LINES = "abs_path string, first boolean, line string"
 
-# A quoted CSV cell, doubled quotes included; possessive so long cells cannot blow the stack.
-QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
+# Headers of more files than this are joined by a shuffle instead of a broadcast.
+MOST_BROADCAST_FILES = 200_000
 
+# A quoted part, doubled quotes included; possessive so long cells cannot blow the stack.
+QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+# A cell and the comma before it. Only a quote at its start makes a quoted cell.
+CELL = rf",({QUOTED}[^,]*+|[^,]*+)"
 
-def _root_uri(spark: SparkSession, root: str) -> str:
-    return storage.qualified(spark, root).rstrip("/")
+
+def _start_folder(spark: SparkSession, root: str, prefix: str) -> tuple[str, str]:
+    """The qualified root, and the deepest folder below it that holds all files of ``prefix``."""
+    root_uri = storage.qualified(spark, root).rstrip("/")
+    folder = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
+    return root_uri, f"{root_uri}/{folder}" if folder else root_uri
 
 
 def relative_path(abs_path: Column, root_uri: str) -> Column:
     """The part of a qualified file path after ``root_uri/``."""
-    start = len(root_uri) + 2
-    return F.when(
-        abs_path.startswith(root_uri + "/"), F.substring(abs_path, start, 1 << 30)
-    )
+    return F.substring(abs_path, len(root_uri) + 2, 1 << 30)
+
+
+def scanned_path() -> Column:
+    """The path of a scanned row's file as file systems write it; Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _as_pattern(path: str) -> str:
+    """A path that Spark's readers, which take patterns, read as this very path."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def _files(spark: SparkSession, root: str, prefix: str) -> list[tuple[str, int]]:
+    root_uri, start = _start_folder(spark, root, prefix)
+    return [(path, size) for path, size in storage.files_below(spark, start) if path.startswith(f"{root_uri}/{prefix}")]
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every file under ``root`` whose relative path starts with ``prefix``, at any depth.
 
-    Columns: ``path`` (relative, ``/``-separated), ``length`` (bytes), and
-    ``abs_path`` (the qualified location). Matching is case-sensitive; a prefix
-    not ending in ``/`` also matches names that merely begin with it. Only the
-    folder named by the prefix is listed, and file contents are never read.
-    Spark's file listing skips names starting with ``_`` or ``.``.
+    Columns: ``path`` (relative, ``/``-separated) and ``length`` (bytes).
+    Matching is case-sensitive; a prefix not ending in ``/`` also matches names
+    that merely begin with it. Only the folder named by the prefix is listed,
+    and file contents are never read.
     """
-    root_uri = _root_uri(spark, root)
-    folder = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
-    start = f"{root_uri}/{folder}" if folder else root_uri
-    empty = spark.createDataFrame([], "path string, length bigint, abs_path string")
-    if not storage.exists(spark, start):
-        return empty
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(start)
-        .select(F.col("path").alias("abs_path"), "length")
-    )
-    rel = relative_path(F.col("abs_path"), root_uri)
-    return listed.select(rel.alias("path"), "length", "abs_path").where(
-        F.col("path").startswith(prefix)
-    )
+    root_uri, _ = _start_folder(spark, root, prefix)
+    rows = [(path[len(root_uri) + 1 :], size) for path, size in _files(spark, root, prefix)]
+    return spark.createDataFrame(rows, "path string, length bigint")
 
 
-def _as_uri(path: str) -> str:
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    if "://" not in path:
-        return "file://" + path
-    return path
+def _mark_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell which rows are the first line of their file: a scan task reads a file's lines in order."""
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        paths = batch["abs_path"]
+        changed = pc.not_equal(paths, pa.concat_arrays([pa.array([last], paths.type), paths[:-1]])).fill_null(True)
+        last = paths[-1].as_py()
+        first = pc.and_(changed, pc.equal(batch["block_start"], 0))
+        yield pa.RecordBatch.from_arrays([paths, first, batch["line"]], ["abs_path", "first", "line"])
 
 
-def _first_line(path: str, chunk: int = 1 << 16) -> bytes:
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import pyarrow.fs as pafs
 
-    fs, inner = pafs.FileSystem.from_uri(_as_uri(path))
-    buf = b""
-    with fs.open_input_stream(inner) as f:
-        while b"\n" not in buf:
-            more = f.read(chunk)
-            if not more:
-                break
-            buf += more
-    return buf.split(b"\n", 1)[0]
-
-
-def header_names(line: str) -> list[str]:
-    """A header line's names: leading byte-order mark and trailing ``\\r`` removed, split by CSV rules."""
-    if line.startswith(BOM):
-        line = line[1:]
-    if line.endswith("\r"):
-        line = line[:-1]
-    if line == "":
-        return []
-    return next(csv.reader([line]))
-
-
-def _headers_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        names = [header_names(_first_line(p).decode("utf-8", "replace")) for p in pdf["abs_path"]]
-        yield pd.DataFrame({"abs_path": pdf["abs_path"], "names": pd.Series(names, dtype=object)})
-
+    for batch in batches:
+        for path in batch["abs_path"].to_pylist():
+            scheme, _, rest = path.partition(":")
+            try:
+                fs, inner = pafs.FileSystem.from_uri(f"{scheme}://{quote(rest.removeprefix('//'))}")
+                stream = fs.open_input_stream(inner)
+            except (pa.ArrowInvalid, OSError) as error:
+                raise RuntimeError(f"Spark's readers leave out {path} for its name, and it cannot be opened directly") from error
+            first, rest = True, b""
+            with stream:
+                while True:
+                    chunk = stream.read(8 << 20)
+                    *lines, rest = (rest + chunk).split(b"\n")
+                    if not chunk and rest:
+                        lines = [rest]
+                    if lines:
+                        firsts = [first] + [False] * (len(lines) - 1)
+                        text = [line.decode("utf-8", "replace") for line in lines]
+                        yield pa.RecordBatch.from_pydict({"abs_path": [path] * len(lines), "first": firsts, "line": text})
+                        first = False
+                    if not chunk:
+                        break
+
+
+def read_lines(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> tuple[DataFrame, int]:
+    """``abs_path, first, line`` of all files under ``prefix``, and the number of files.
+
+    ``first`` marks each file's first line. A trailing ``\\r`` is removed.
+    Spark's readers leave out names starting with ``_`` or ``.``; those files
+    are read by tasks of their own, which fail where the storage is unknown to
+    them rather than skip a file.
+    """
+    _, start = _start_folder(spark, root, prefix)
+    files = [path for path, _ in _files(spark, root, prefix)]
+    if not files:
+        return spark.createDataFrame([], LINES), 0
+    scan = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(_as_pattern(start))
+    seen = {_plain(unquote(path)) for path in scan.inputFiles()}
+    lines = scan.select(
+        scanned_path().alias("abs_path"), F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line")
+    )
+    root_uri, _ = _start_folder(spark, root, prefix)
+    lines = lines.where(F.col("abs_path").startswith(f"{root_uri}/{prefix}")).mapInArrow(_mark_first, LINES)
+    left_out = [(path,) for path in files if _plain(path) not in seen]
+    if left_out:
+        paths = spark.createDataFrame(left_out, "abs_path string").repartition(len(left_out))
+        lines = lines.unionByName(paths.mapInArrow(_read_lines, LINES))
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")), len(files)
 
-def read_headers(files: DataFrame) -> DataFrame:
-    """The header names of each listed file, reading only its first line.
 
-    Input: :func:`list_files` output. Output adds ``names`` (array of header
-    names in file order). Runs as one small Python step per file batch.
-    """
-    heads = files.select("abs_path").mapInPandas(_headers_of, "abs_path string, names array<string>")
-    return files.join(heads, "abs_path")
+def _plain(path: str) -> str:
+    """A path with one slash after its scheme where it names no host, as both listings can be compared."""
+    return re.sub(r"^(\w+):///", r"\1:/", path)
 
 
-def _unique(names: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
-    out = []
-    for i, n in enumerate(names):
-        key = n if n else f"_c{i}"
-        if key in seen:
-            seen[key] += 1
-            key = f"{key}#{seen[key]}"
-        else:
-            seen[key] = 0
-        out.append(key)
-    return out
+def cells_of(line: Column) -> Column:
+    """A line's cells by CSV rules: quoted cells lose their quotes, keep commas, and have ``""`` for ``"``."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(1))
+    bare = lambda cell: F.replace(F.regexp_replace(cell, "^" + QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    unquoted = F.transform(raw, lambda cell: F.when(cell.startswith('"'), bare(cell)).otherwise(cell))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ",", -1))
 
 
-def cell_count(line: Column) -> Column:
-    """Number of CSV cells in a line: commas outside quoted cells, plus one."""
-    bare = F.regexp_replace(line, QUOTED_CELL, "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + F.lit(1)
+def header_names(line: Column) -> Column:
+    """A header line's names, without a leading byte-order mark; none if it is blank."""
+    line = F.regexp_replace(line, "^" + BOM, "")
+    return F.when(line == "", F.array().cast("array<string>")).otherwise(cells_of(line))
 
 
-def _layouts(headed: DataFrame) -> list[tuple[list[str], list[str]]]:
-    """Distinct headers, each with the files that carry it.
+def read_rows(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """``file_path, names, cells``: one row per data line, with its file's header names.
 
-    The (header, path) pairs come to the driver row by row, one per file,
-    because Spark's reader takes its file list there (as Spark's own file
-    listing does); no aggregation task ever holds a whole layout's list.
-    """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for r in headed.select("names", "abs_path").toLocalIterator():
-        groups.setdefault(tuple(r["names"]), []).append(r["abs_path"])
-    return [(list(k), v) for k, v in groups.items()]
-
-
-def read_by_layout(
-    spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, headed: DataFrame | None = None
-) -> list[tuple[list[str], DataFrame]]:
-    """One CSV read per distinct header: (header names, rows of those files).
-
-    Each DataFrame has ``file_path`` (relative), one text column per header
-    name (a repeated name gets a ``#n`` suffix), ``_cells`` (the number of
-    cells in the row) and ``_header_cells``. Spark's CSV reader skips each
-    file's header and blank lines, unquotes cells (``""`` inside quotes is one
-    quote), and reads empty cells as NULL; cells missing from a short row are
-    NULL and cells beyond the header are dropped. ``headed`` is
-    :func:`read_headers` output when the caller already has it.
+    ``file_path`` is relative to ``root``. Blank lines are skipped. ``cells``
+    has as many entries as the line, ``""`` for an empty one.
     """
-    root_uri = _root_uri(spark, root)
-    if headed is None:
-        headed = read_headers(list_files(spark, root, prefix))
-    out = []
-    for names, paths in _layouts(headed):
-        cols = _unique(names) if names else ["_c0"]
-        reader = _csv_reader(spark.read, cols)
-        out.append((cols, _shape_rows(reader.csv(paths), cols, root_uri)))
-    return out
-
-
-def _csv_reader(reader, cols: list[str]):
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in cols] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return (
-        reader.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-    )
+    root_uri, _ = _start_folder(spark, root, prefix)
+    lines, n_files = read_lines(spark, root, prefix)
+    return _data_rows(lines, _headers(lines, n_files), root_uri)
 
 
-def _shape_rows(rows: DataFrame, cols: list[str], root_uri: str) -> DataFrame:
-    n = len(cols)
-    cells = F.when(F.col(CORRUPT).isNull(), F.lit(n)).otherwise(cell_count(F.col(CORRUPT)))
-    return rows.select(
-        relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"),
-        *[F.col(f"`{c}`") for c in cols],
-        cells.alias("_cells"),
-        F.lit(n).alias("_header_cells"),
-    )
+def _headers(lines: DataFrame, n_files: int) -> DataFrame:
+    headers = lines.where("first").select("abs_path", header_names(F.col("line")).alias("names"))
+    return F.broadcast(headers) if n_files <= MOST_BROADCAST_FILES else headers
+
+
+def _data_rows(lines: DataFrame, headers: DataFrame, root_uri: str) -> DataFrame:
+    rows = lines.where(~F.col("first") & (F.col("line") != "")).join(headers, "abs_path")
+    return rows.select(relative_path(F.col("abs_path"), root_uri).alias("file_path"), "names", cells_of(F.col("line")).alias("cells"))
 
 
-def read_layout_stream(
+def read_row_stream(
     spark: SparkSession,
     root: str,
     prefix: str = DEFAULT_PREFIX,
     header: tuple[str, ...] = TRIP_FIELDS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New CSV files under ``prefix`` as a stream, for files that all carry ``header``.
+    """New CSV files under ``prefix`` as a stream, for files that all carry ``header``; columns as in :func:`read_rows`.
 
     A stream cannot look ahead at each new file's header, so the layout is
     given; Spark checks every file's header against it and fails the query
     on a file that differs rather than shift its values into wrong fields.
-    Columns as in :func:`read_by_layout`.
+    Spark's file streams leave out names starting with ``_`` or ``.``, the
+    usual mark of files still being written.
     """
-    root_uri = _root_uri(spark, root)
-    folder = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
-    start = f"{root_uri}/{folder}" if folder else root_uri
-    cols = list(header)
-    reader = _csv_reader(spark.readStream, cols).option("enforceSchema", False)
-    reader = reader.option("recursiveFileLookup", "true")
+    root_uri, start = _start_folder(spark, root, prefix)
+    fields = [T.StructField(name, T.StringType()) for name in (*header, CORRUPT)]
+    reader = spark.readStream.schema(T.StructType(fields)).options(
+        header=True, escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, enforceSchema=False, recursiveFileLookup=True
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = _shape_rows(reader.csv(start), cols, root_uri)
-    return rows.where(F.col("file_path").startswith(prefix))
+    whole = F.array(*[F.coalesce(F.col(f"`{name}`"), F.lit("")) for name in header])
+    return (
+        reader.csv(_as_pattern(start))
+        .select(
+            relative_path(scanned_path(), root_uri).alias("file_path"),
+            F.array(*map(F.lit, header)).alias("names"),
+            # Lines with more or fewer cells than the header come whole as well.
+            F.when(F.col(CORRUPT).isNull(), whole).otherwise(cells_of(F.col(CORRUPT))).alias("cells"),
+        )
+        .where(F.col("file_path").startswith(prefix))
+    )
+
+
+def trip_fields(rows: DataFrame) -> DataFrame:
+    """``file_path`` and the 18 trip fields as text, matched by header name in exact case.
+
+    A field that the header lacks, an empty cell and a cell missing from a
+    short row are NULL. Of a repeated name the first cell counts.
+    """
+    cell = lambda name: F.get("cells", F.array_position("names", F.lit(name)).cast("int") - 1)
+    return rows.select("file_path", *[F.nullif(cell(f), F.lit("")).alias(f) for f in TRIP_FIELDS])
+
+
+def read_trip_csv(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The trip CSV files under ``prefix``, one row per data line: ``file_path`` and the 18 fields as text."""
+    return trip_fields(read_rows(spark, root, prefix))
 
 
 def read_trip_csv_stream(
@@ -241,32 +246,7 @@ def read_trip_csv_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """New trip CSV files of one layout as a stream: ``file_path`` and the 18 fields as text."""
-    rows = read_layout_stream(spark, root, prefix, header, max_files_per_trigger)
-    return _trip_columns(rows, set(header))
-
-
-def _trip_columns(rows: DataFrame, present: set[str]) -> DataFrame:
-    return rows.select(
-        "file_path",
-        *[(F.col(f"`{f}`") if f in present else F.lit(None).cast("string")).alias(f) for f in TRIP_FIELDS],
-    )
-
-
-def read_trip_csv(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The trip CSV files under ``prefix``, one row per data line, every value as text.
-
-    Columns: ``file_path`` and the 18 trip fields, matched by each file's own
-    header names (exact case). A field the header lacks is NULL; other header
-    columns are ignored. No trimming or conversion.
-    """
-    parts = [_trip_columns(rows, set(cols)) for cols, rows in read_by_layout(spark, root, prefix)]
-    if not parts:
-        schema = ", ".join(["file_path string"] + [f"`{f}` string" for f in TRIP_FIELDS])
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return trip_fields(read_row_stream(spark, root, prefix, header, max_files_per_trigger))
 
 
 def header_report(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -277,52 +257,29 @@ def header_report(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX)
     ``reordered`` (the trip fields present are not in standard order);
     ``data_rows`` (non-blank lines after the header); ``short_rows`` and
     ``long_rows`` (data rows with fewer or more cells than the header has
-    names, quoted commas not splitting).
-
-    Row shapes come from one scan of the raw lines, aggregated per file and
-    cell count before the shuffle. The header line has exactly as many cells
-    as names, so it is never short or long, and it is taken out of
-    ``data_rows`` by count alone.
+    names). An empty file has no header names and no rows.
     """
-    root_uri = _root_uri(spark, root)
-    files = read_headers(list_files(spark, root, prefix)).cache()
-    trip = F.array(*[F.lit(f) for f in TRIP_FIELDS])
-    names = F.col("names")
-    header = files.select(
-        "path",
-        F.size(names).alias("n_names"),
-        F.filter(trip, lambda f: ~F.array_contains(names, f)).alias("missing_fields"),
-        F.filter(names, lambda n: ~F.array_contains(trip, n)).alias("extra_fields"),
-        (
-            F.filter(names, lambda n: F.array_contains(trip, n))
-            != F.filter(trip, lambda f: F.array_contains(names, f))
-        ).alias("reordered"),
+    root_uri, _ = _start_folder(spark, root, prefix)
+    lines, n_files = read_lines(spark, root, prefix)
+    headers = _headers(lines, n_files)
+    shapes = _data_rows(lines, headers, root_uri).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.count_if(F.size("cells") < F.size("names")).alias("short_rows"),
+        F.count_if(F.size("cells") > F.size("names")).alias("long_rows"),
     )
-    paths = [r["abs_path"] for r in files.select("abs_path").toLocalIterator()]
-    if paths:
-        lines = spark.read.text(paths).select(
-            relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"),
-            F.col("value").alias("line"),
+    headers = headers.select(relative_path(F.col("abs_path"), root_uri).alias("path"), "names")
+    trip = F.array(*[F.lit(f) for f in TRIP_FIELDS])
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    present = F.filter(names, lambda n: F.array_contains(trip, n))
+    return (
+        list_files(spark, root, prefix)
+        .join(headers, "path", "left")
+        .join(shapes.withColumnRenamed("file_path", "path"), "path", "left")
+        .select(
+            "path",
+            F.filter(trip, lambda f: ~F.array_contains(names, f)).alias("missing_fields"),
+            F.filter(names, lambda n: ~F.array_contains(trip, n)).alias("extra_fields"),
+            (F.array_distinct(present) != F.filter(trip, lambda f: F.array_contains(names, f))).alias("reordered"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("data_rows", "short_rows", "long_rows")],
         )
-        shapes = lines.where(F.col("line") != "").groupBy(
-            "file_path", cell_count(F.col("line")).alias("cells")
-        ).agg(F.count(F.lit(1)).alias("lines"))
-    else:
-        shapes = spark.createDataFrame([], "file_path string, cells int, lines bigint")
-    joined = header.join(shapes, header["path"] == shapes["file_path"], "left")
-    n = F.col("n_names")
-    counted = joined.groupBy("path", "missing_fields", "extra_fields", "reordered", "n_names").agg(
-        F.coalesce(F.sum("lines"), F.lit(0)).alias("nonblank"),
-        F.coalesce(F.sum(F.when(F.col("cells") < n, F.col("lines"))), F.lit(0)).alias("short_rows"),
-        F.coalesce(F.sum(F.when(F.col("cells") > n, F.col("lines"))), F.lit(0)).alias("long_rows"),
-    )
-    header_line = F.when(n > 0, F.lit(1)).otherwise(F.lit(0))
-    return counted.select(
-        "path",
-        "missing_fields",
-        "extra_fields",
-        "reordered",
-        (F.col("nonblank") - header_line).cast("bigint").alias("data_rows"),
-        F.col("short_rows").cast("bigint").alias("short_rows"),
-        F.col("long_rows").cast("bigint").alias("long_rows"),
     )

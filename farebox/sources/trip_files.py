@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from farebox.functions.conversions import duration_minutes, typed
 from farebox.functions.messages import encode_record, ride_minutes, simulated_times
-from farebox.schemas import TRIP_FIELDS
-from farebox.sources.landing import DEFAULT_PREFIX, read_by_layout, read_layout_stream, read_trip_csv
+from farebox.schemas import EVENT_TIME_FIELDS, TRIP_FIELDS
+from farebox.sources.landing import DEFAULT_PREFIX, read_row_stream, read_rows, read_trip_csv
 from farebox.sources.topic import DEFAULT_TOPIC
 
 
@@ -36,28 +36,22 @@ def trip_messages_from_csv(
     ``simulated_dropoff_datetime`` (15 to 60 whole minutes later). Columns:
     ``key`` (NULL), ``value`` (UTF-8 JSON bytes) and ``topic``.
     """
-    at = F.current_timestamp() if at is None else at
-    parts = [layout_messages(cols, rows, topic, at) for cols, rows in read_by_layout(spark, root, prefix)]
-    if not parts:
-        return spark.createDataFrame([], "key binary, value binary, topic string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_messages(read_rows(spark, root, prefix), topic, at)
+
 
+def row_messages(rows: DataFrame, topic: str = DEFAULT_TOPIC, at: Column | None = None) -> DataFrame:
+    """Messages for CSV rows ``file_path, names, cells``, batch or stream.
 
-def layout_messages(cols: list[str], rows: DataFrame, topic: str, at: Column) -> DataFrame:
-    """Messages for rows of one CSV layout (output of ``read_by_layout`` or ``read_layout_stream``)."""
-    cells = [
-        F.when(F.lit(i) < F.col("_cells"), F.coalesce(F.col(f"`{c}`"), F.lit(""))).alias(c)
-        for i, c in enumerate(cols)
-    ]
-    minutes = ride_minutes(F.col("file_path"), *[F.col(f"`{c}`") for c in cols])
-    pickup, dropoff = simulated_times(at, minutes)
-    members = F.struct(
-        *cells,
-        pickup.alias("simulated_pickup_timestamp"),
-        dropoff.alias("simulated_dropoff_datetime"),
+    Of a repeated header name the first cell counts, as in the trip fields.
+    """
+    at = F.current_timestamp() if at is None else at
+    pickup, dropoff = simulated_times(at, ride_minutes("file_path", "cells"))
+    place = lambda name: F.array_position("names", name).cast("int")
+    of_header = F.array_except("names", F.array(*map(F.lit, EVENT_TIME_FIELDS)))
+    names = F.filter(of_header, lambda name: place(name) <= F.size("cells"))
+    members = F.map_concat(
+        F.map_from_arrays(names, F.transform(names, lambda name: F.get("cells", place(name) - 1))),
+        F.create_map(F.lit(EVENT_TIME_FIELDS[0]), pickup, F.lit(EVENT_TIME_FIELDS[1]), dropoff),
     )
     return rows.select(
         F.lit(None).cast("binary").alias("key"),
@@ -75,5 +69,4 @@ def trip_message_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Messages for CSV files of one layout as they land; each micro-batch stamps its own time."""
-    rows = read_layout_stream(spark, root, prefix, header, max_files_per_trigger)
-    return layout_messages(list(header), rows, topic, F.current_timestamp())
+    return row_messages(read_row_stream(spark, root, prefix, header, max_files_per_trigger), topic)

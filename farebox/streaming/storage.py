@@ -36,6 +36,18 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return len(fs.listStatus(p)) > 0
 
 
+def files_below(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Qualified path and size of every file in a folder, at any depth; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    out = []
+    if fs.exists(p):
+        entries = fs.listFiles(p, True)
+        while entries.hasNext():
+            entry = entries.next()
+            out.append((entry.getPath().toString(), entry.getLen()))
+    return out
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds any data file (names not starting with ``_`` or ``.``)."""
     fs, p = _fs_path(spark, path)

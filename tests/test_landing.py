@@ -109,6 +109,38 @@ def test_publish_trip_files(spark, root, scratch):
     assert all("simulated_pickup_timestamp" in m and "simulated_dropoff_datetime" in m for m in msgs)
 
 
+def test_unusual_names_headers_and_cells(spark, scratch):
+    base = os.path.join(scratch, "odd")
+    # Made-up files: names that Spark's readers skip or take as patterns, and odd headers and cells.
+    names = ["_b.csv", ".c.csv", "_old/d.csv", "jan 2025.csv", "a[1].csv", "50%.csv", "1+1%20é.csv", "x{2}*?/e.csv"]
+    for k, name in enumerate(names):
+        _write(base, f"tripdata/yellow/{name}", [STD, _row(VendorID=str(k)), STD])
+    _write(base, "tripdata/yellow/alike.csv", ["VendorID,vendorid,fee,fee", "1,2,3,4", '5" rain,6" snow,,"a,""b"""', "   ", ""])
+    open(os.path.join(base, "tripdata/yellow/empty.csv"), "w").close()
+
+    assert {r.path for r in landing.file_discovery(spark, base).collect()} == {
+        f"tripdata/yellow/{n}" for n in [*names, "alike.csv", "empty.csv"]
+    }
+    rows = landing.csv_scan(spark, base).collect()
+    # A data line that repeats the header is a row like any other.
+    expected = [(f"tripdata/yellow/{n}", v) for k, n in enumerate(names) for v in (str(k), "VendorID")]
+    expected += [("tripdata/yellow/alike.csv", v) for v in ("1", '5" rain', "   ")]
+    assert sorted((r.file_path, r.VendorID) for r in rows) == sorted(expected)
+
+    report = {r.path.rsplit("/")[-1]: r for r in landing.csv_header_report(spark, base).collect()}
+    alike, empty = report["alike.csv"], report["empty.csv"]
+    assert (alike.extra_fields, alike.data_rows, alike.short_rows, alike.long_rows) == (["vendorid", "fee", "fee"], 3, 1, 0)
+    assert (empty.missing_fields, empty.extra_fields, empty.data_rows) == (list(TRIP_FIELDS), [], 0)
+    assert report["_b.csv"].data_rows == 2 and len(report) == len(names) + 2
+
+    published = landing.publish_trip_files(spark, base, os.path.join(scratch, "odd_topic")).collect()
+    messages = [json.loads(bytes(r.value)) for r in published]
+    fees = [{k: v for k, v in m.items() if not k.startswith("simulated")} for m in messages if "vendorid" in m or m["VendorID"] == "   "]
+    assert len(messages) == len(rows) and sorted(fees, key=str) == sorted(
+        [{"VendorID": "1", "vendorid": "2", "fee": "3"}, {"VendorID": '5" rain', "vendorid": '6" snow', "fee": ""}, {"VendorID": "   "}], key=str
+    )
+
+
 def _write(base, rel, lines):
     path = os.path.join(base, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)
