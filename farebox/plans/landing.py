@@ -51,16 +51,18 @@ def publish_trip_files(
     prefix: str = DEFAULT_PREFIX,
     topic: str = DEFAULT_TOPIC,
     servers: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Publish every CSV data row under ``prefix`` as one JSON message on ``topic``.
 
     Messages go to Kafka when ``servers`` is given, else to envelope files at
-    ``path``. Returns the published ``key``, ``value`` and ``topic`` read back
+    ``path``; ``options`` go to that sink, such as a broker's credentials
+    (``kafka.sasl.jaas.config``). Returns the published ``key``, ``value`` and ``topic`` read back
     from ``path`` (empty when publishing to Kafka).
     """
     prepare(spark)
     messages = trip_messages_from_csv(spark, root, prefix, topic)
-    publish(messages, topic, path=path, servers=servers)
+    publish(messages, topic, path=path, servers=servers, **options)
     if servers is not None:
         return spark.createDataFrame([], "key binary, value binary, topic string")
     return spark.read.parquet(path)
@@ -76,18 +78,19 @@ def publish_landing_stream(
     servers: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    **options: str,
 ):
     """Publish the rows of CSV files as they land under ``prefix``, one message per row.
 
     Files must carry the standard 18-field header (checked per file). The
     checkpoint records which files were published, so a restart publishes
     each new file once. Returns the running query; the default trigger
-    publishes what has landed and stops.
+    publishes what has landed and stops. ``options`` go to the sink.
     """
     prepare(spark)
     messages = trip_message_stream(spark, root, prefix, topic, max_files_per_trigger=max_files_per_trigger)
     trigger = {"availableNow": True} if trigger is None else trigger
-    return publish(messages, topic, path=path, servers=servers, checkpoint=checkpoint, trigger=trigger)
+    return publish(messages, topic, path=path, servers=servers, checkpoint=checkpoint, trigger=trigger, **options)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -8,31 +8,30 @@ job restarted on the same folders resumes without losing or repeating rows.
 
 Jobs come in two forms: ``<job>(spark, tables_dir)`` streams the
 ``trip_messages`` table of a tables folder, and ``<job>_from(spark, source,
-out)`` streams any :class:`MessageSource` into given folders.
+out)`` streams any :class:`MessageSource` or :class:`TopicSource` into given folders.
 """
 
 from __future__ import annotations
 
 import uuid
-import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql import functions as F
 
 from farebox.operators import distributions as D
 from farebox.operators.lookups import enrich, with_payment
 from farebox.operators.records import cleaned, decode_envelope, event_times, raw_codes, typed_trips
-from farebox.operators.windows import window_counts, with_lateness
+from farebox.operators.windows import LATENESS, late_windows, window_counts, with_lateness
+from farebox.schemas import EVENT_TIME
 from farebox.session import prepare, run_dir, table_path
-from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes
+from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes, read_topic
 from farebox.streaming import storage
 from farebox.streaming.sinks import (
+    BATCH_ID,
     append_to_table,
     current,
-    default_state_partitions,
     latest,
     materialize,
     run_until_idle,
@@ -59,12 +58,31 @@ class MessageSource:
         )
 
 
+@dataclass(frozen=True)
+class TopicSource:
+    """A live Kafka topic to stream; ``options`` are those of Spark's Kafka source."""
+
+    servers: str
+    topic: str = DEFAULT_TOPIC
+    jaas: str | None = field(default=None, repr=False)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_topic(spark, self.servers, self.topic, jaas=self.jaas, **self.options)
+
+
 @dataclass(frozen=True)
 class Output:
-    """Where a streaming job keeps its result and, separately, its checkpoint."""
+    """Where a streaming job keeps its result and, separately, its checkpoint; and when it runs.
+
+    Without a ``trigger`` a job consumes what is available and returns. With
+    one, such as ``{"processingTime": "1 minute"}``, it keeps running and
+    returns once its query is stopped; its result stays readable meanwhile.
+    """
 
     path: str
     checkpoint: str
+    trigger: dict | None = None
 
     @staticmethod
     def fresh(spark: SparkSession, job: str) -> Output:
@@ -88,6 +106,7 @@ def _run(spark, stream: DataFrame, out: Output, mode: str, finish=None, name=Non
         mode=mode,
         finish=finish,
         query_name=name,
+        trigger=out.trigger,
     )
     run_until_idle(query)
     return current(spark, out.path) if mode == "complete" else spark.read.parquet(out.path)
@@ -200,7 +219,7 @@ def archive_raw_messages_from(
 ) -> DataFrame:
     """Append every message of the source's topic, unparsed and with its full envelope, to ``table``."""
     prepare(spark)
-    query = append_to_table(source.read(spark), table, out.path, out.checkpoint)
+    query = append_to_table(source.read(spark), table, out.path, out.checkpoint, trigger=out.trigger)
     run_until_idle(query)
     return spark.read.parquet(out.path)
 
@@ -209,91 +228,46 @@ def archive_enriched_trips_from(
     spark: SparkSession, source: MessageSource, out: Output, table: str
 ) -> DataFrame:
     """Append the labelled trips of the source's topic to ``table``."""
-    query = append_to_table(enrich(_typed(spark, source)), table, out.path, out.checkpoint)
+    query = append_to_table(enrich(_typed(spark, source)), table, out.path, out.checkpoint, trigger=out.trigger)
     run_until_idle(query)
     return spark.read.parquet(out.path)
 
 
 # Watermark report.
 
-_DROP_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("input_rows", T.LongType()),
-        T.StructField("watermark", T.StringType()),
-        T.StructField("rows_dropped_by_watermark", T.LongType()),
-        T.StructField("state_rows", T.LongType()),
-    ]
-)
-
-
-class _ProgressRecorder(StreamingQueryListener):
-    """Collects the per-batch progress of one query, however many batches it runs."""
 
-    def __init__(self, name: str):
-        self.name = name
-        self.rows: list[tuple] = []
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        if p.name != self.name:
-            return
-        dropped = sum(int(op.numRowsDroppedByWatermark) for op in p.stateOperators)
-        state = sum(int(op.numRowsTotal) for op in p.stateOperators)
-        watermark = (p.eventTime or {}).get("watermark")
-        self.rows.append((int(p.batchId), int(p.numInputRows), watermark, dropped, state))
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-
-def _await_progress(recorder: _ProgressRecorder, query, timeout_s: float = 60.0) -> None:
-    """Wait until the listener, which runs asynchronously, has seen the query's last batch."""
-    last = query.lastProgress
-    if last is None:
-        return
-    deadline = time.monotonic() + timeout_s
-    while not any(r[0] == last["batchId"] for r in recorder.rows) and time.monotonic() < deadline:
-        time.sleep(0.05)
+def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> DataFrame:
+    """Per micro-batch of the watermarked window stream: how much of its input came too late.
 
+    ``input_rows``; ``watermark``, before which windows were closed for this
+    batch (NULL while there was none); ``late_rows``, missing from at least
+    one of their windows; ``late_row_windows``, the pairs of row and window
+    dropped. Spark tests rows against the watermark that the batch before ran
+    with, so times count from the second batch after theirs on.
 
-def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> DataFrame:
-    """Per micro-batch of the watermarked window stream: input rows, watermark, rows dropped as late.
-
-    ``watermark`` is the one in force while the batch ran (ISO-8601, UTC);
-    ``state_rows`` is the number of open windows kept after the batch.
-    ``rows_dropped_by_watermark`` is Spark's own count of aggregation rows it
-    discarded because their window had closed: rows are combined per task
-    before the state store, so each task contributes one row per late
-    (passenger count, window) pair, however many copies carried it. Spark
-    tests lateness against the watermark of the batch before, so a row is
-    late only once its windows ended before that.
+    Each batch's row is written under its id together with the newest event
+    times it goes by, so a restarted report continues where it stopped.
     """
-    name = f"watermark_report_{uuid.uuid4().hex[:12]}"
-    recorder = _ProgressRecorder(name)
-    spark.streams.addListener(recorder)
-    try:
-        stream = _windowed(spark, source)
-        query = materialize(
-            stream,
-            out.path,
-            out.checkpoint,
-            mode="append",
-            query_name=name,
-            partitions=default_state_partitions(spark),
-        )
-        run_until_idle(query)
-        _await_progress(recorder, query)
-    finally:
-        spark.streams.removeListener(recorder)
-    rows = sorted({r[0]: r for r in recorder.rows}.values())
-    return spark.createDataFrame(rows, _DROP_REPORT_SCHEMA).orderBy("batch_id")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        before = spark.read.parquet(f"{out.path}/{BATCH_ID}={batch_id - 1}").first() if batch_id else None
+        newest, mark = (before.newest, before.next_watermark) if before else (None, None)
+        watermark = F.lit(mark).cast("timestamp")
+        late = late_windows(F.col(EVENT_TIME), watermark)
+        batch.agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.first(watermark).alias("watermark"),
+            F.count_if(late > 0).alias("late_rows"),
+            F.coalesce(F.sum(late), F.lit(0)).alias("late_row_windows"),
+            F.greatest(F.max(EVENT_TIME), F.lit(newest).cast("timestamp")).alias("newest"),
+            F.first(F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {LATENESS}")).alias("next_watermark"),
+        ).coalesce(1).write.mode("overwrite").parquet(f"{out.path}/{BATCH_ID}={batch_id}")
+
+    times = _typed(spark, source, [EVENT_TIME]).select(EVENT_TIME)
+    writer = times.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(report)
+    run_until_idle(writer.trigger(**(out.trigger or {"availableNow": True})).start())
+    columns = (F.col(BATCH_ID).cast("bigint").alias(BATCH_ID), "input_rows", "watermark", "late_rows", "late_row_windows")
+    return spark.read.parquet(out.path).select(*columns).orderBy(BATCH_ID)
 
 
 # The same jobs over the trip_messages table of a tables folder.

@@ -47,11 +47,6 @@ def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per core of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def _trigger(writer, trigger: dict | None):
     trigger = {"availableNow": True} if trigger is None else trigger
     return writer.trigger(**trigger)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 
 import pytest
 
@@ -60,11 +62,59 @@ def test_complete_mode_drops_nothing(spark, late_source, scratch):
     }
 
 
-def test_drop_report_counts_late_window_rows(spark, late_source, scratch):
+def test_drop_report_counts_what_the_window_stream_drops(spark, late_source, scratch):
     rows = S.watermark_drop_report_from(spark, late_source, _out(scratch, "r")).collect()
-    dropped = {r.batch_id: r.rows_dropped_by_watermark for r in rows}
-    assert dropped[3] == 5
-    assert sum(dropped.values()) == 5
+    assert [(r.batch_id, r.input_rows, r.late_rows, r.late_row_windows) for r in rows] == [
+        (0, 2, 0, 0), (1, 1, 0, 0), (2, 1, 0, 0), (3, 3, 2, 5), (4, 1, 0, 0),
+    ]
+    everything = S.sliding_window_counts_complete_from(spark, late_source, _out(scratch, "all"))
+    in_time = S.sliding_window_counts_update_from(spark, late_source, _out(scratch, "in_time"))
+    assert sum(_counts(everything).values()) - sum(_counts(in_time).values()) == 5
+
+
+def test_drop_report_is_the_same_after_a_restart_and_with_more_tasks(spark, scratch):
+    whole, steps = os.path.join(scratch, "whole"), os.path.join(scratch, "steps")
+    copies = [[_payload(t) for t in b] * 8 for b in LATE_BATCHES]
+    write_batches(spark, whole, copies)
+    one = MessageSource(whole, file_glob="batch_*.parquet", max_files_per_trigger=1)
+    expected = S.watermark_drop_report_from(spark, one, _out(scratch, "one")).collect()
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1024")
+    try:
+        for k, batch in enumerate(copies):
+            write_batches(spark, steps, [batch], first_index=k)
+            source = MessageSource(steps, file_glob="batch_*.parquet", max_files_per_trigger=1)
+            report = S.watermark_drop_report_from(spark, source, _out(scratch, "resumed")).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert report == expected and report[3].late_row_windows == 40
+
+
+def test_jobs_take_a_topic_and_keep_running_until_stopped(spark, late_source, scratch, monkeypatch):
+    asked = {}
+
+    # No broker is at hand: the files stand in for what the topic would deliver.
+    def read_topic(spark, servers, topic, **options):
+        asked.update(options, servers=servers, topic=topic)
+        return late_source.read(spark)
+
+    monkeypatch.setattr(S, "read_topic", read_topic)
+    source = S.TopicSource("broker:9093", jaas="made up", options={"startingOffsets": "earliest"})
+    out = _out(scratch, "live")
+    out = Output(out.path, out.checkpoint, trigger={"processingTime": "100 milliseconds"})
+    results = []
+    job = threading.Thread(target=lambda: results.append(S.running_ride_counts_from(spark, source, out).collect()))
+    job.start()
+    while job.is_alive() and not results:
+        for query in spark.streams.active:
+            if any(p["batchId"] == len(LATE_BATCHES) - 1 for p in query.recentProgress):
+                query.stop()
+        time.sleep(0.1)
+    job.join()
+    assert [tuple(r) for r in results[0]] == [(1, 8)]
+    assert asked == {"servers": "broker:9093", "topic": "taxi-trips", "jaas": "made up", "startingOffsets": "earliest"}
+    assert "made up" not in repr(source)
 
 
 def test_running_counts_equal_batch_counts(spark, late_source, scratch):
