@@ -13,6 +13,7 @@ out)`` streams any :class:`MessageSource` or :class:`TopicSource` into given fol
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -233,8 +234,9 @@ def archive_enriched_trips_from(
     return spark.read.parquet(out.path)
 
 
-# Watermark report.
+# Watermark report. Times are kept in microseconds since the epoch.
 
+_DROPS = "input_rows bigint, watermark bigint, late_rows bigint, late_row_windows bigint, newest bigint, next_watermark bigint"
 
 def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> DataFrame:
     """Per micro-batch of the watermarked window stream: how much of its input came too late.
@@ -249,25 +251,34 @@ def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> Dat
     times it goes by, so a restarted report continues where it stopped.
     """
 
+    known: dict[int, tuple] = {}
+
     def report(batch: DataFrame, batch_id: int) -> None:
-        before = spark.read.parquet(f"{out.path}/{BATCH_ID}={batch_id - 1}").first() if batch_id else None
-        newest, mark = (before.newest, before.next_watermark) if before else (None, None)
-        watermark = F.lit(mark).cast("timestamp")
-        late = late_windows(F.col(EVENT_TIME), watermark)
-        batch.agg(
-            F.count(F.lit(1)).alias("input_rows"),
-            F.first(watermark).alias("watermark"),
-            F.count_if(late > 0).alias("late_rows"),
-            F.coalesce(F.sum(late), F.lit(0)).alias("late_row_windows"),
-            F.greatest(F.max(EVENT_TIME), F.lit(newest).cast("timestamp")).alias("newest"),
-            F.first(F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {LATENESS}")).alias("next_watermark"),
-        ).coalesce(1).write.mode("overwrite").parquet(f"{out.path}/{BATCH_ID}={batch_id}")
+        if batch_id and batch_id - 1 not in known:  # the first batch after a restart
+            before = spark.read.schema(_DROPS).json(f"{out.path}/{BATCH_ID}={batch_id - 1}").first()
+            known[batch_id - 1] = (before.newest, before.next_watermark)
+        newest, mark = known.pop(batch_id - 1, (None, None))
+        late = late_windows(F.col(EVENT_TIME), F.timestamp_micros(F.lit(mark).cast("bigint")))
+        counts = batch.agg(F.count(F.lit(1)), F.count_if(late > 0), F.sum(late), F.unix_micros(F.max(EVENT_TIME))).first()
+        latest_time = max((t for t in (newest, counts[3]) if t is not None), default=None)
+        next_mark = None if newest is None else newest - 60_000_000 * int(LATENESS.removesuffix(" minutes"))
+        row = {
+            "input_rows": counts[0],
+            "watermark": mark,
+            "late_rows": counts[1],
+            "late_row_windows": counts[2] or 0,
+            "newest": latest_time,
+            "next_watermark": next_mark,
+        }
+        storage.write_text(spark, f"{out.path}/{BATCH_ID}={batch_id}/report.json", json.dumps(row))
+        known[batch_id] = (latest_time, next_mark)
 
     times = _typed(spark, source, [EVENT_TIME]).select(EVENT_TIME)
     writer = times.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(report)
     run_until_idle(writer.trigger(**(out.trigger or {"availableNow": True})).start())
-    columns = (F.col(BATCH_ID).cast("bigint").alias(BATCH_ID), "input_rows", "watermark", "late_rows", "late_row_windows")
-    return spark.read.parquet(out.path).select(*columns).orderBy(BATCH_ID)
+    watermark = F.timestamp_micros("watermark").alias("watermark")
+    columns = (BATCH_ID, "input_rows", watermark, "late_rows", "late_row_windows")
+    return spark.read.schema(f"{_DROPS}, {BATCH_ID} bigint").json(out.path).select(*columns).orderBy(BATCH_ID)
 
 
 # The same jobs over the trip_messages table of a tables folder.

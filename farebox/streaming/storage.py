@@ -79,6 +79,16 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing an earlier one."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, True)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made."""
     fs, p = _fs_path(spark, path)
