@@ -48,7 +48,7 @@ def mask_personal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 2048 tokens."""
+    """The token ids of every piece of every document, and its place in training sequences of 2048 tokens."""
     return pack_documents(docs, tokenizer_file())
 
 

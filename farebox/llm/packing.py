@@ -168,12 +168,15 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
-    """Where every piece of every document lies: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+    """Every piece of every document and where it lies: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
-    The ids themselves are those of ``token_pieces``; their checksum stands for
-    them here, so that placing the pieces moves a few bytes for each.
+    ``ids`` are the piece's token ids as ``token_pieces`` gives them. A
+    sequence is its pieces' ids in the order of ``offset``.
     """
-    pieces = token_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return assign_sequences(stored(pieces, "token_pieces"), capacity).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = token_pieces(docs, tokenizer_file, capacity).withColumn("piece", F.monotonically_increasing_id())
+    pieces = stored(pieces, "token_pieces", "zstd")
+    # Pieces are placed without their ids, which are moved once, when all places are known.
+    placed = assign_sequences(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("piece", "ids"), "piece").select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
     )

@@ -55,7 +55,8 @@ def tokens_there_and_back(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: its place in a sequence of 2048 tokens, and a checksum of its ids."""
-    return pack_documents(documents(spark, tables_dir), tokenizer_file())
+    out = pack_documents(documents(spark, tables_dir), tokenizer_file())
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.conftest import as_documents
@@ -34,3 +36,8 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in rows.values() if r.text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(rows)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for doc_id, row in rows.items():
+        pieces = sorted((r.start, bytes(r.ids)) for r in packed if r.doc_id == doc_id)
+        ids = np.frombuffer(b"".join(ids for _, ids in pieces), "<u4")
+        assert ids.tolist() == [*library.encode(row.text or "", add_special_tokens=False).ids, 1]

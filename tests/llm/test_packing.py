@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from farebox.llm.packing import assign_sequences, cutting_plan, token_pieces
+from farebox.llm.packing import assign_sequences, cutting_plan, pack_documents, token_pieces
 from tests.llm.conftest import as_documents
 
 
@@ -70,3 +70,15 @@ def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id bigint, start bigint, length bigint"
     assert assign_sequences(spark.createDataFrame([], schema)).collect() == []
     assert check_sequences(assign_sequences(spark.createDataFrame([(1, 0, 1500)] * 3 + [(None, 0, 9)], schema)).collect(), 2048) == 3
+
+
+def test_packed_documents_keep_their_ids(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = as_documents(spark, [(1, "one text"), (1, "another text"), (1, "one text"), (None, "no id"), (2, "long " * 90), (3, None)])
+    pieces = sorted((r.doc_id or 0, r.start, bytes(r.ids)) for r in token_pieces(docs, path, 64).collect())
+    rows = pack_documents(docs, path, 64).collect()
+    assert sorted((r.doc_id or 0, r.start, bytes(r.ids)) for r in rows) == pieces
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    check_sequences(rows, 64)
