@@ -2,15 +2,12 @@
 
 Two small codebooks, one for each half of the vectors, span a grid of cells.
 A vector is stored in the cell of its nearest pair of centroids and searched
-for in the cells around it, nearest first, until those left out could hold a
-near duplicate only with less than the chance that the target recall allows.
-Vectors found there are compared exactly.
+for in the cells around it, nearest first, until those left out lie too far
+away to hold a near duplicate. Vectors found there are compared exactly.
 """
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -86,7 +83,7 @@ def visit(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: float
 
 
 def near_vector_groups(
-    vectors: DataFrame, cosine: float = 0.95, recall: float = 0.999, most_rows: int = 10_000, centroids: int = 16
+    vectors: DataFrame, cosine: float = 0.95, most_rows: int = 10_000, centroids: int = 16
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: each vector's near duplicates.
 
@@ -94,11 +91,10 @@ def near_vector_groups(
     counts the other vectors linked directly, ``component_id`` is the smallest
     ``vec_id`` that links lead to, and only that vector is ``kept``. The
     codebooks are fitted on at most ``most_rows`` vectors, chosen by hash; all
-    vectors are indexed and searched for. Links found are exact; about
-    ``recall`` of all are found, for duplicates that differ in no preferred
-    direction. Vectors that are null, all zero, hold a null or non-finite
-    number, or have another length than most link with nothing. Equal vectors
-    are compared once for all. One row per input row; other columns are ignored.
+    vectors are indexed and searched for, and every link is found. Vectors that
+    are null, all zero, hold a null or non-finite number, or have another length
+    than most link with nothing. Equal vectors are compared once for all. One
+    row per input row; other columns are ignored.
     """
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     length = vectors.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
@@ -110,8 +106,8 @@ def near_vector_groups(
     books = (codebook(points[:, : size // 2], centroids), codebook(points[:, size // 2 :], centroids)) if len(points) else None
     if books is None:
         books = (np.zeros((1, size // 2)), np.zeros((1, size - size // 2)))
-    # A duplicate at distance d moves by about d / sqrt(size) in any one direction.
-    reach = np.sqrt(2 - 2 * cosine) / np.sqrt(size) * NormalDist().inv_cdf(1 - (1 - recall) / 4)
+    # The distance of unit vectors with that cosine, and a little for rounding: no duplicate's cell lies beyond it.
+    reach = np.sqrt(max(0, 2 - 2 * cosine)) + 1e-7
 
     key = F.xxhash64("embedding")
     classes = stored(vectors.groupBy(key.alias("key"), F.hash("embedding").alias("key2")).agg(
@@ -121,45 +117,62 @@ def near_vector_groups(
         for batch in batches:
             rows, points = usable(batch["embedding"], size)
             row, cell = visit(points, books, reach)
-            own = np.zeros(len(row), bool)
-            own[np.unique(row, return_index=True)[1]] = True
+            first, second = np.divmod(cell, len(books[1]))
+            # A vector is sent once to each row of the grid, with the cells to search there.
+            search = np.zeros((len(points), len(books[0]), len(books[1])), bool)
+            search[row, first, second] = True
+            own = np.full(search.shape[:2], -1)
+            start = np.unique(row, return_index=True)[1]
+            own[row[start], first[start]] = second[start]
+            row, line = np.nonzero(search.any(axis=2))
             data = [p.tobytes() for p in points]
             ids, copies = batch["vec_id"].to_numpy(zero_copy_only=False), batch["copies"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cell, pa.int32()), pa.array(own), pa.array(ids[rows[row]], pa.int64()), pa.array(copies[rows[row]], pa.int64()), pa.array([data[k] for k in row], pa.binary())],
-                ["cell", "own", "vec_id", "copies", "vector"],
+                [
+                    pa.array(line, pa.int32()),
+                    pa.array(own[row, line], pa.int32()),
+                    pa.array([x.tobytes() for x in search[row, line]], pa.binary()),
+                    pa.array(ids[rows[row]], pa.int64()),
+                    pa.array(copies[rows[row]], pa.int64()),
+                    pa.array([data[k] for k in row], pa.binary()),
+                ],
+                ["line", "cell", "search", "vec_id", "copies", "vector"],
             )
 
     dealt = classes.filter("vec_id is not null").select("vec_id", "copies", "embedding")
-    dealt = stored(dealt.mapInArrow(deal, "cell int, own boolean, vec_id bigint, copies bigint, vector binary"), "cells")
-    # Full cells are cut into parts; whoever is searched for in the cell is searched for in each part.
-    parts = dealt.groupBy("cell").agg(F.ceil(F.count_if("own") / STORED_TOGETHER).cast("int").alias("stored"), F.ceil(F.count("*") / STORED_TOGETHER).cast("int").alias("asked"))
-    dealt = dealt.join(F.broadcast(parts), "cell")  # one row per cell of the grid
-    held = dealt.filter("own").select("cell", F.pmod(F.xxhash64("vec_id"), "stored").alias("s"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("q"), F.lit(True).alias("own"), "vec_id", "copies", "vector")
-    asked = dealt.filter("stored > 0").select("cell", F.explode(F.sequence(F.lit(0), F.col("stored") - 1)).alias("s"), F.pmod(F.xxhash64("vec_id"), "asked").alias("q"), F.lit(False).alias("own"), "vec_id", "copies", "vector")
+    dealt = stored(dealt.mapInArrow(deal, "line int, cell int, search binary, vec_id bigint, copies bigint, vector binary"), "cells")
+    # Full rows of the grid are cut into parts; whoever is searched for in the row is searched for in each part.
+    parts = dealt.groupBy("line").agg(F.ceil(F.count_if(F.col("cell") >= 0) / STORED_TOGETHER).cast("int").alias("stored"), F.ceil(F.count("*") / STORED_TOGETHER).cast("int").alias("asked"))
+    dealt = dealt.join(F.broadcast(parts), "line")  # one row per row of the grid
+    held = dealt.filter("cell >= 0").select("line", F.pmod(F.xxhash64("vec_id"), "stored").alias("s"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("q"), F.lit(True).alias("own"), "cell", F.lit(None).cast("binary").alias("search"), "vec_id", "copies", "vector")
+    asked = dealt.filter("stored > 0").select("line", F.explode(F.sequence(F.lit(0), F.col("stored") - 1)).alias("s"), F.pmod(F.xxhash64("vec_id"), "asked").alias("q"), F.lit(False).alias("own"), "cell", "search", "vec_id", "copies", "vector")
 
     def compare(table: pa.Table) -> pa.Table:
         own = table["own"].to_numpy()
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         points = np.frombuffer(b"".join(x.as_py() for x in table["vector"]), np.float64).reshape(-1, size)
-        there, asking = np.flatnonzero(own), np.flatnonzero(~own)
+        held, asking = np.flatnonzero(own), np.flatnonzero(~own)
+        cells = table["cell"].to_numpy()[held]
+        search = np.frombuffer(b"".join(x.as_py() for x in table["search"].filter(pa.array(~own))), bool).reshape(-1, len(books[1]))
         out = [(ids[:0], ids[:0], ids[:0])]
-        for k in range(0, len(asking) if len(there) else 0, 500):
-            part = asking[k : k + 500]
-            near = (points[part] @ points[there].T >= cosine) & (ids[part][:, None] != ids[there])
-            links = near @ copies[there]
-            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            near = near[np.ix_(rows, columns)]
-            left, right = ids[part[rows]], ids[there[columns]]
-            low, before = [left, right], None
-            while len(rows) and before != (now := (int(low[0].sum()), int(low[1].sum()))):  # the smallest reachable here
-                before = now
-                low[0] = np.minimum(low[0], np.where(near, low[1], np.iinfo(np.int64).max).min(axis=1))
-                low[1] = np.minimum(low[1], np.where(near, low[0][:, None], np.iinfo(np.int64).max).min(axis=0))
-            out += [(left, links[rows], low[0]), (right, np.zeros_like(right), low[1])]
+        for cell in np.unique(cells):
+            there, who = held[cells == cell], asking[search[:, cell]]
+            for k in range(0, len(who), 500):
+                part = who[k : k + 500]
+                near = (points[part] @ points[there].T >= cosine) & (ids[part][:, None] != ids[there])
+                links = near @ copies[there]
+                rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                near = near[np.ix_(rows, columns)]
+                left, right = ids[part[rows]], ids[there[columns]]
+                low, before = [left, right], None
+                while len(rows) and before != (now := (int(low[0].sum()), int(low[1].sum()))):  # the smallest reachable here
+                    before = now
+                    low[0] = np.minimum(low[0], np.where(near, low[1], np.iinfo(np.int64).max).min(axis=1))
+                    low[1] = np.minimum(low[1], np.where(near, low[0][:, None], np.iinfo(np.int64).max).min(axis=0))
+                out += [(left, links[rows], low[0]), (right, np.zeros_like(right), low[1])]
         return pa.table(dict(zip(("vec_id", "links", "low"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
-    found = held.unionByName(asked).groupBy("cell", "s", "q").applyInArrow(compare, "vec_id bigint, links bigint, low bigint")
+    found = held.unionByName(asked).groupBy("line", "s", "q").applyInArrow(compare, "vec_id bigint, links bigint, low bigint")
     found = stored(found, "vector_links")
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("low").alias("b")))
     valid = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)

@@ -34,6 +34,19 @@ def test_recall_of_links(spark, monkeypatch):
     assert np.mean([r.component_id == e for r, e in zip(rows, exact, strict=True)]) > 0.98
 
 
+def test_finds_every_link_when_few_directions_hold_most_of_the_spread(spark):
+    rng = np.random.default_rng(8)
+    spread = np.arange(1, 129) ** -1.0
+    base = rng.normal(size=(400, 128)) * spread
+    near = base + rng.normal(size=(400, 128)) * spread * rng.uniform(0.1, 0.3, (400, 1))
+    vectors = np.concatenate([base, near])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    alike = unit @ unit.T >= 0.95
+    np.fill_diagonal(alike, False)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    assert [r.n_links for r in sorted(near_vector_groups(table).collect())] == alike.sum(axis=1).tolist()
+
+
 def test_links_in_the_middle_of_a_chain_join_both_ends(spark):
     turn = lambda degrees: [float(np.cos(np.radians(degrees))), float(np.sin(np.radians(degrees)))]
     rows = [(1, turn(0)), (10, turn(15)), (11, turn(30)), (2, turn(45)), (3, turn(80))]
