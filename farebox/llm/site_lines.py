@@ -18,6 +18,7 @@ from farebox.llm.texts import BYTE_VALUES, LOWER, SpanHash, mixed, slices, text_
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 INSIDE = (np.arange(256) & 0xC0) == 0x80  # bytes that continue a character
 WINDOW = 8
+SALTS = 16
 
 
 def _sums(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -77,18 +78,16 @@ MEASURES = (
 )
 
 
-def judge_documents(
-    docs: DataFrame, host: str = "source", share: float = 0.1, least: int = 50, remain: float = 1 / 3
-) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", most: int = 10, remain: float = 1 / 3) -> DataFrame:
     """Measures of each whole text and whether to keep it.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in 8-word
     sequences that the text repeats. Otherwise a document is kept unless lines
     above the limit hold so many of its words that less than ``remain`` of them
     are left (``n_line_words`` counts the words removed). A line is above the
-    limit if over ``share`` of the host's distinct texts have it, and more than
-    ``least`` do. Lines are compared by their lower-cased words; copies of one
-    text count once.
+    limit if more than ``most`` distinct texts of the host have it, however
+    large the host is. Lines are compared by their lower-cased words; copies of
+    one text count once.
 
     One row per input row. A null text has no words and fails; documents
     without a host form one group; other columns are ignored.
@@ -99,32 +98,22 @@ def judge_documents(
             for part in slices(batch, "text", 1 << 20):
                 yield _measure(part)
 
-    measured = stored(docs.select("doc_id", "text", F.col(host).cast("string").alias("host")).mapInArrow(measure, MEASURES), "line_measures")
+    measured = docs.select("doc_id", "text", F.col(host).cast("string").alias("host")).mapInArrow(measure, MEASURES)
+    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()), "line_measures")
+    of_host = lambda line: F.xxhash64(F.col("host").isNull(), "host", line)
     distinct = measured.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
-    limits = distinct.groupBy("host").agg(F.greatest(F.count("*") * share, F.lit(float(least))).alias("most"))
     common = (
         distinct.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-        .groupBy("host", "line")
+        .groupBy(of_host("line").alias("line"))
         .count()
-        .filter(F.col("count") > least)
-        .alias("c")
-        .join(limits.alias("l"), F.col("c.host").eqNullSafe(F.col("l.host")))
-        .filter(F.col("count") > F.col("most"))
-        .select("c.host", "line")
+        .filter(F.col("count") > most)
+        .select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
-    # Under 1 / share lines of an average document's number can pass per host, so this side stays small; the
-    # other side is narrow, and a line that every document has is split between tasks.
-    row = F.monotonically_increasing_id()
-    measured = measured.withColumn("row", row)
+    # A line that every document has is dealt to as many tasks as there are salts.
     each = measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
-        "row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n")
-    )
-    removed = (
-        each.alias("e")
-        .join(common.alias("c"), F.col("e.host").eqNullSafe(F.col("c.host")) & (F.col("e.line") == F.col("c.line")))
-        .groupBy("row")
-        .agg(F.sum("n").alias("n_line_words"))
+        "row", of_host("x.lines").alias("line"), F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int").alias("salt"), F.col("x.line_words").alias("n")
     )
+    removed = each.join(common, ["line", "salt"]).groupBy("row").agg(F.sum("n").alias("n_line_words"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     depleted = F.col("n_words") - F.col("n_line_words") < remain * F.col("n_words")
     return (

@@ -41,3 +41,12 @@ def test_shared_lines_deplete_documents(spark):
     assert [k for k, r in rows.items() if not r.kept] == [60]
     assert rows[0].n_line_words == 25 and rows[100].n_line_words == 0
     assert judge_documents(docs.limit(0)).collect() == []
+
+
+def test_limit_does_not_grow_with_the_host(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("abcdef", k=6)) for _ in range(n))
+    often, seldom = prose(30), prose(30)
+    texts = [f"{prose(5)}\n{often}" for _ in range(11)] + [f"{prose(5)}\n{seldom}" for _ in range(10)] + [prose(30) for _ in range(600)]
+    docs = as_documents(spark, texts).selectExpr("doc_id", "text", "'site' as source")
+    assert sorted(r.doc_id for r in judge_documents(docs).collect() if not r.kept) == list(range(11))
