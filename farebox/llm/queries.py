@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: measures of its text, and whether enough is left without the lines its host repeats."""
-    return judge_documents(documents(spark, tables_dir))
+    return judge_documents(documents(spark, tables_dir)).drop("text")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

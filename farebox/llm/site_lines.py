@@ -59,6 +59,7 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     text = SpanHash(BYTE_VALUES[data])(offsets[:-1], offsets[1:])
     columns = {
         "doc_id": part["doc_id"],
+        "text": part["text"],
         "host": part["host"],
         "text_hash": pa.array(text.view(np.int64)),
         "n_words": pa.array(np.diff(firsts), pa.int64()),
@@ -73,13 +74,26 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
 
 
 MEASURES = (
-    "doc_id bigint, host string, text_hash bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
+    "doc_id bigint, text string, host string, text_hash bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
     "n_dup_lines bigint, n_repeat_words bigint, lines array<bigint>, line_words array<int>"
 )
 
 
+def without_lines(text: str | None, cut: list[int] | None) -> str | None:
+    """The text without the lines numbered in ``cut``; lines without a word have no number."""
+    if not cut:
+        return text
+    kept, number, gone = [], 0, set(cut)
+    for line in text.split("\n"):
+        worded = bool(line.strip(" \t\n\v\f\r"))
+        if not (worded and number in gone):
+            kept.append(line)
+        number += worded
+    return "\n".join(kept)
+
+
 def judge_documents(docs: DataFrame, host: str = "source", most: int = 10, remain: float = 1 / 3) -> DataFrame:
-    """Measures of each whole text and whether to keep it.
+    """Measures of each whole text, whether to keep it, and ``text`` without the lines that its host repeats.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in 8-word
     sequences that the text repeats. Otherwise a document is kept unless lines
@@ -99,9 +113,11 @@ def judge_documents(docs: DataFrame, host: str = "source", most: int = 10, remai
                 yield _measure(part)
 
     measured = docs.select("doc_id", "text", F.col(host).cast("string").alias("host")).mapInArrow(measure, MEASURES)
-    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()), "line_measures")
+    measured = measured.withColumn("row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("host").isNull(), "host"))
+    # Texts are read and measured again at the end instead of being stored; equal rows lose equal lines.
+    lines = stored(measured.select("row", "host", "text_hash", "lines", "line_words"), "lines")
     of_host = lambda line: F.xxhash64(F.col("host").isNull(), "host", line)
-    distinct = measured.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
+    distinct = lines.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
     common = (
         distinct.select("host", F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy(of_host("line").alias("line"))
@@ -110,17 +126,23 @@ def judge_documents(docs: DataFrame, host: str = "source", most: int = 10, remai
         .select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
     # A line that every document has is dealt to as many tasks as there are salts.
-    each = measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
-        "row", of_host("x.lines").alias("line"), F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int").alias("salt"), F.col("x.line_words").alias("n")
+    each = lines.select("row", "host", "text_hash", F.posexplode(F.arrays_zip("lines", "line_words")).alias("number", "x")).select(
+        "row",
+        "text_hash",
+        of_host("x.lines").alias("line"),
+        F.pmod(F.xxhash64("row", "text_hash"), F.lit(SALTS)).cast("int").alias("salt"),
+        F.struct("number", F.col("x.line_words").alias("n")).alias("cut"),
     )
-    removed = each.join(common, ["line", "salt"]).groupBy("row").agg(F.sum("n").alias("n_line_words"))
+    removed = each.join(common, ["line", "salt"]).groupBy("row", "text_hash").agg(F.collect_set("cut").alias("cut"))
+    n_line_words = F.aggregate("cut", F.lit(0).cast("long"), lambda total, x: total + x.n)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     depleted = F.col("n_words") - F.col("n_line_words") < remain * F.col("n_words")
     return (
-        measured.drop("host", "text_hash", "lines", "line_words")
-        .join(removed, "row", "left")
-        .drop("row")
-        .withColumn("n_line_words", F.coalesce("n_line_words", F.lit(0)))
+        measured.drop("host", "lines", "line_words")
+        .join(removed, ["row", "text_hash"], "left")
+        .withColumn("n_line_words", F.coalesce(n_line_words, F.lit(0)))
+        .withColumn("text", F.udf(without_lines, "string", useArrow=True)("text", "cut.number"))
+        .drop("row", "text_hash", "cut")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
     )

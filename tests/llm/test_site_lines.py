@@ -50,3 +50,15 @@ def test_limit_does_not_grow_with_the_host(spark):
     texts = [f"{prose(5)}\n{often}" for _ in range(11)] + [f"{prose(5)}\n{seldom}" for _ in range(10)] + [prose(30) for _ in range(600)]
     docs = as_documents(spark, texts).selectExpr("doc_id", "text", "'site' as source")
     assert sorted(r.doc_id for r in judge_documents(docs).collect() if not r.kept) == list(range(11))
+
+
+def test_texts_lose_the_lines_their_host_repeats(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefé", k=6)) for _ in range(n))
+    own = [f"{prose(30)}\n \n\n{prose(9)}" for _ in range(12)]
+    texts = [(k % 11, f"Home  About\n{x}\r\nHOME about\nImprint 漢") for k, x in enumerate(own)]
+    docs = as_documents(spark, [*texts, texts[3], (50, None), (51, "")]).selectExpr("doc_id", "text", "'site' as source")
+    rows = judge_documents(docs).collect()
+    expected = [*(x + "\r" for x in own), own[3] + "\r", None, ""]
+    assert sorted(r.text or "" for r in rows) == sorted(x or "" for x in expected) and sum(r.text is None for r in rows) == 1
+    assert [r.n_line_words for r in rows if r.text] == [6] * 13
