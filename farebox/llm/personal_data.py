@@ -20,6 +20,9 @@ LOCAL, LABEL = ALNUM | frozenset("._%+-"), ALNUM | {"-"}
 PHONE = DIGITS | frozenset(" ().-")
 # Words before a number or code that identifies a person's account or papers.
 CUES = ("account", "acct", "iban", "passport", "ssn", "tax id", "customer id", "member id")
+# Words and signs that may stand between a cue and its code.
+FILLERS = frozenset(("number", "numbers", "num", "no", "nr", "id", "code", "is", "was", "the", "my", "your"))
+BETWEEN = frozenset(" \t\n\r\xa0:#=.()")
 
 
 def _run(text: str, at: int, allowed) -> int:
@@ -82,9 +85,35 @@ def _phone(text: str, at: int):
     return end, end - at >= 4 and 8 <= sum(c in DIGITS for c in text[at:end]) <= 15
 
 
+def _iban(code: str) -> bool:
+    return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
+def _spaced_iban(text: str, at: int) -> int:
+    """End of the IBAN that starts at ``at``, single blanks or hyphens allowed between its groups; 0 if none does."""
+    if not (text[at : at + 2].isalpha() and _run(text, at + 2, DIGITS) >= at + 4):
+        return 0
+    code, found = "", 0
+    while (end := _run(text, at, ALNUM)) > at and len(code) + end - at <= 34:
+        code += text[at:end]
+        if _iban(code):
+            found = end
+        if text[end : end + 1] not in (" ", "-"):
+            break
+        at = end + 1
+    return found
+
+
 def _account(text: str, at: int):
-    """A code of 6 to 34 letters and digits, three digits at least, shortly after its cue; an IBAN must check."""
-    at = _run(text, at, frozenset(" :#=."))
+    """A code of 6 to 34 letters and digits, three digits at least, shortly after its cue; an IBAN must check.
+
+    Words such as "number" and "is" may stand between the cue and the code.
+    """
+    at = _run(text, at, BETWEEN)
+    while (end := _run(text, at, ALNUM)) > at and text[at:end].lower() in FILLERS:
+        at = _run(text, end, BETWEEN)
+    if end := _spaced_iban(text, at):
+        return at, end
     end = _run(text, at, ALNUM | {"-"})
     while end > at and text[end - 1] == "-":
         end -= 1
@@ -92,7 +121,7 @@ def _account(text: str, at: int):
     if not 6 <= len(code) <= 34 or sum(c in DIGITS for c in code) < 3:
         return None
     if len(code) >= 15 and code[:2].isalpha() and code[2:4].isdigit():
-        if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 != 1:
+        if not _iban(code):
             return None
     return at, end
 
@@ -114,8 +143,8 @@ def anchors() -> ahocorasick.Automaton:
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of all personal data, in order; kinds as numbered in ``KINDS``."""
     spans, done = [], dict.fromkeys(KINDS, 0)
-    lower = text.lower()
-    for last, (kind, size) in automaton.iter(lower if len(lower) == len(text) else text):
+    lower = text.replace("\u0130", "I").lower()  # the dotted I alone would become two characters and move the rest
+    for last, (kind, size) in automaton.iter(lower):
         at, found = last - size + 1, []
         if at < done[kind]:
             continue
@@ -153,7 +182,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``spans`` is an array of ``kind, start, stop`` in code points, ordered by
     kind as in ``KINDS``, then start; spans of one kind do not overlap. Cards
     pass the Luhn check; URLs count if they carry a user name or parameters;
-    accounts are codes right after a cue word. A null text has none. Every
+    accounts are codes after a cue word. A null text has none. Every
     input row gives one row; other columns are ignored.
     """
 

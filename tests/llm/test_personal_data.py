@@ -46,6 +46,23 @@ def test_cues_and_links():
     assert found == [("url", "https://x.example/?user=7"), ("account", "12-345-678"), ("account", "GB82WEST12345698765432")]
 
 
+def test_codes_after_other_words_and_in_groups():
+    # All codes are made up for the test.
+    cases = {
+        "Account number: 12345678.": "12345678",
+        "my Passport No. X1234567 is": "X1234567",
+        "the account number is 12-345-678": "12-345-678",
+        "IBAN GB82 WEST 1234 5698 7654 32 and 12 more": "GB82 WEST 1234 5698 7654 32",
+        "İstanbul, IBAN: GB82WEST12345698765432": "GB82WEST12345698765432",
+        "İ Account 12345678": "12345678",
+        "IBAN GB83 WEST 1234 5698 7654 32": None,
+        "account no one knows": None,
+    }
+    for text, code in cases.items():
+        found = [text[a:b] for k, a, b in find_spans(text, anchors()) if KINDS[k] == "account"]
+        assert found == ([code] if code else []), text
+
+
 def test_rows_and_masks(spark, odd_texts):
     texts = [*odd_texts, "write to ann@site.example now"]
     docs = as_documents(spark, texts)
