@@ -9,6 +9,7 @@ added words.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 
 import numpy as np
@@ -25,6 +26,9 @@ ALIGNED_AT_ONCE = 4096
 # All ASCII characters but letters and digits lie between words.
 PARTING = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 ONE_MATCH = 1 << 40
+# A line that names its license by identifiers, which may be any.
+_ID = rb"\(*[A-Za-z0-9]+(?:[.+-]+[A-Za-z0-9]+)*\+?\)*"
+IDENTIFIER = re.compile(rb"SPDX-License-Identifier:[ \t]*(" + _ID + rb"(?:[ \t]+(?:AND|OR|WITH)[ \t]+" + _ID + rb")*)", re.I)
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -139,11 +143,17 @@ def find_notices(texts, notices: Notices, least: float) -> list[tuple]:
                 good = n >= least * size
                 columns = (text[good], first[good], last[good], n[good], n[good] / size)
                 found += [(*row, int(notice)) for row in zip(*(c.tolist() for c in columns), strict=True)]
-    if not found:
+    named = []
+    for at in (m.start() for m in re.finditer(rb"SPDX-License-Identifier:", data, re.I)):
+        text = int(np.searchsorted(offsets, at, "right")) - 1
+        if match := IDENTIFIER.match(data, at, int(offsets[text + 1])):
+            named.append((text, match[1].decode(), at, match.end()))
+    if not found and not named:
         return []
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     place = lambda text, byte: int(points[byte] - points[offsets[text]])
-    return [(t, notices.names[k], share, place(t, starts[a]), place(t, ends[b])) for t, a, b, _, share, k in apart(set(found))]
+    rows = [(t, notices.names[k], share, place(t, starts[a]), place(t, ends[b])) for t, a, b, _, share, k in apart(set(found))]
+    return sorted(rows + [(t, name, 1.0, place(t, a), place(t, b)) for t, name, a, b in named], key=lambda row: (row[0], row[3]))
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.85) -> DataFrame:
@@ -151,7 +161,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
 
     ``notices`` are pairs of a name and a wording of three words or more.
     Places are in code points, ``stop`` exclusive. Of overlapping notices the
-    one with most matching words is returned. Null and empty texts give no
+    one with most matching words is returned. Lines with an SPDX license
+    identifier are found too, with the identifier as the name. Null and empty texts give no
     rows; repeated rows repeat theirs; other columns are ignored.
     """
     known = Notices(notices)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 WARRANTY_OF_MIT = """
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
@@ -49,6 +51,21 @@ NOTICES = [
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
         your option) any later version."""),
+    *(
+        (f"{short}-{version}", f"""This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU
+        {kind} General Public License as published by the Free Software Foundation; either version {version.removesuffix(".0")}
+        of the License, or (at your option) any later version.""")
+        for short, kind, version, what in (
+            ("AGPL", "Affero", "3.0", "program"),
+            ("LGPL", "Library", "2.0", "library"),
+            ("LGPL", "Lesser", "2.1", "library"),
+            ("LGPL", "Lesser", "3.0", "library"),
+        )
+    ),
+    ("EPL-1.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("CC-BY-4.0", "licensed under CC BY 4.0"),
@@ -62,3 +79,30 @@ NOTICES = [
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("reserved", "All rights reserved"),
 ]
+
+# Names as they stand in one-line forms such as "distributed under the ISC License".
+SPOKEN = [
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD", "BSD License"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("EPL-1.0", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("Zlib", "zlib License"),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+]
+known = {" ".join(text.lower().replace(",", "").split()) for _, text in NOTICES}
+NOTICES += [
+    (name, f"{verb} under the {spoken}")
+    for name, spoken in SPOKEN
+    for verb in ("licensed", "released", "distributed", "available")
+    if f"{verb} under the {spoken}".lower().replace(",", "") not in known
+]
+# The terms of the long licenses, without preamble and appendix, and other whole texts.
+NOTICES += sorted(
+    (file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files("farebox.llm").joinpath("licenses").iterdir()
+)

@@ -26,6 +26,22 @@ def test_tells_alike_notices_apart(spark):
     assert [(r[0], r[1], r[2]) for r in found(spark, texts)] == [(k, name, 1.0) for k, (name, _) in enumerate(NOTICES)]
 
 
+def test_names_related_licenses_and_identifiers(spark):
+    gnu = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public
+        License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+    texts = {
+        gnu.format("program", "Affero", 3): "AGPL-3.0",
+        gnu.format("library", "Lesser", 2.1): "LGPL-2.1",
+        gnu.format("program", "", 3): "GPL-3.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "é // SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;": "(MIT OR Apache-2.0)",
+        "# SPDX-License-Identifier: GPL-2.0-or-later.": "GPL-2.0-or-later",
+        "SPDX-License-Identifier:": None,
+        "MIT": None,
+    }
+    assert [(r[0], r[1]) for r in found(spark, list(texts))] == [(k, name) for k, name in enumerate(texts.values()) if name]
+
+
 def test_finds_edited_notices(spark):
     rng = random.Random(3)
     name, text = NOTICES[0]
