@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.bpe import encode_and_decode
+from farebox.llm.decontamination import find_benchmark_passages, without_spans
 from farebox.llm.license_scan import scan_licenses
 from farebox.llm.near_duplicates import near_duplicate_groups
 from farebox.llm.near_vectors import near_vector_groups
@@ -100,3 +101,17 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every license notice found in the documents, with its coverage and place."""
     return scan_licenses(documents(spark, tables_dir))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: words in passages of the benchmark, the items concerned, and a digest of the text without them."""
+    out = find_benchmark_passages(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return out.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.sha2(F.coalesce(without_spans("text", "spans"), F.lit("")), 256).alias("kept_sha256"),
+    )
