@@ -45,9 +45,11 @@ def parse_utc_timestamp(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text naming a real UTC time; NULL for any other text.
 
     The offset is appended and parsed explicitly, so the result does not depend
-    on the session time zone.
+    on the session time zone. The parser also takes signed years, which have
+    another character than the dash in fifth place.
     """
-    return F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(TIMESTAMP_FORMAT + " Z"))
+    plain = F.when(F.substring(_col(c), 5, 1) == "-", F.concat(_col(c), F.lit(" +0000")))
+    return F.try_to_timestamp(plain, F.lit(TIMESTAMP_FORMAT + " Z"))
 
 
 def duration_seconds(start: Column | str, end: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import distributions as D
+from farebox.operators import occupancy
 from farebox.operators.delivery import arrival_lateness, redeliveries
 from farebox.operators.lookups import enrich, with_payment, with_rate, with_vendor, with_zone_names, with_zones
 from farebox.operators.records import typed_trips, typed_trips_with_text
@@ -171,3 +172,9 @@ def fare_component_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per cent of difference between the total charged and the sum of its components."""
     trips = parse_trip_messages(spark, tables_dir, ["total_amount", *D.FARE_COMPONENTS])
     return D.fare_component_gaps(trips)
+
+
+def rides_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides under way per pickup borough, one row for each moment at which their number changes."""
+    columns = ["PULocationID", "simulated_pickup_timestamp", "simulated_dropoff_datetime"]
+    return occupancy.rides_under_way(parse_trip_messages(spark, tables_dir, columns), zones(spark, tables_dir))

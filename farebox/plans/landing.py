@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.operators import recorded_trips
 from farebox.session import prepare
 from farebox.sources import landing
 from farebox.sources.landing import DEFAULT_PREFIX
@@ -96,3 +97,15 @@ def publish_landing_stream(
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Messages published as envelope files at ``path``."""
     return spark.read.parquet(path)
+
+
+def route_travel_times(spark: SparkSession, root: str, zones: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Rides, median duration and median distance between each pair of zones, from the trip files under ``prefix``."""
+    prepare(spark)
+    return recorded_trips.route_travel_times(typed_csv_trips(spark, root, prefix), zones)
+
+
+def daily_revenue_by_borough(spark: SparkSession, root: str, zones: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Fares, tips, tolls and totals per pickup day and borough, from the trip files under ``prefix``."""
+    prepare(spark)
+    return recorded_trips.daily_revenue(typed_csv_trips(spark, root, prefix), zones)

@@ -55,6 +55,10 @@ def test_timestamps_are_utc_and_strict(spark):
         " 2024-01-01 01:02:03",
         "01/10/2025 18:58:21",
         "2024-01-01 24:00:00",
+        "+12024-01-01 00:00:00",
+        "-2024-01-01 00:00:00",
+        "-202-01-01 00:00:00",
+        "+2024-01-01 00:00:00",
         "",
         None,
     ],

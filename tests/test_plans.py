@@ -67,3 +67,10 @@ def test_redelivery_report_reads_only_envelope_keys(spark, tables_small):
 )
 def test_window_counts_parse_each_payload_once(spark, tables_small, name):
     assert _plan(getattr(batch, name)(spark, tables_small)).count("from_json(") == 1
+
+
+def test_rides_under_way_reuses_its_changes(spark, tables_small):
+    result = batch.rides_under_way(spark, tables_small)
+    result.collect()
+    final = _plan(result).partition("Initial Plan")[0]
+    assert final.count("from_json(") == 1 and "ReusedExchange" in final
