@@ -97,6 +97,12 @@ def typed_trips(messages: DataFrame, columns=None) -> DataFrame:
     return trips
 
 
+def typed_messages(messages: DataFrame) -> DataFrame:
+    """Every message with its ``partition`` and ``offset`` and the 20 typed fields."""
+    record = F.from_json(utf8_text("value"), RECORD_SCHEMA)
+    return type_fields(messages.select("partition", "offset", F.inline(F.array(record))))
+
+
 def typed_trips_with_text(messages: DataFrame) -> DataFrame:
     """The parsed record next to its typed fields, for checking how conversion went.
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import recorded_trips
+from farebox.operators.durations import estimate_durations
+from farebox.operators.reconciliation import reconcile
+from farebox.operators.records import typed_messages
 from farebox.session import prepare
 from farebox.sources import landing
 from farebox.sources.landing import DEFAULT_PREFIX
@@ -109,3 +112,24 @@ def daily_revenue_by_borough(spark: SparkSession, root: str, zones: DataFrame, p
     """Fares, tips, tolls and totals per pickup day and borough, from the trip files under ``prefix``."""
     prepare(spark)
     return recorded_trips.daily_revenue(typed_csv_trips(spark, root, prefix), zones)
+
+
+def estimate_ride_durations(spark: SparkSession, root: str, path: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Every recorded trip of finite distance with the duration that similar trips suggest.
+
+    The typed trips are stored at ``path`` first, as they are read several
+    times; nothing may be there yet.
+    """
+    prepare(spark)
+    known = ("file_path", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "duration_mins")
+    typed_csv_trips(spark, root, prefix).select(*known).write.mode("errorifexists").parquet(path)
+    return estimate_durations(spark.read.parquet(path))
+
+
+def reconcile_files_with_topic(spark: SparkSession, root: str, messages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Per trip file under ``prefix``: its distinct trips, those published, and the messages of the topic that carried them.
+
+    ``messages`` are the topic's envelopes.
+    """
+    prepare(spark)
+    return reconcile(file_discovery(spark, root, prefix), typed_csv_trips(spark, root, prefix), typed_messages(messages))

@@ -136,16 +136,25 @@ def read_lines(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) ->
         return spark.createDataFrame([], LINES), 0
     scan = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(_as_pattern(start))
     seen = {_plain(unquote(path)) for path in scan.inputFiles()}
-    lines = scan.select(
-        scanned_path().alias("abs_path"), F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line")
-    )
     root_uri, _ = _start_folder(spark, root, prefix)
-    lines = lines.where(F.col("abs_path").startswith(f"{root_uri}/{prefix}")).mapInArrow(_mark_first, LINES)
+    lines = _marked_lines(scan, f"{root_uri}/{prefix}")
     left_out = [(path,) for path in files if _plain(path) not in seen]
     if left_out:
         paths = spark.createDataFrame(left_out, "abs_path string").repartition(len(left_out))
-        lines = lines.unionByName(paths.mapInArrow(_read_lines, LINES))
-    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")), len(files)
+        lines = lines.unionByName(_bare(paths.mapInArrow(_read_lines, LINES)))
+    return lines, len(files)
+
+
+def _bare(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+
+
+def _marked_lines(scan: DataFrame, start: str = "") -> DataFrame:
+    """``abs_path, first, line`` of a text scan, for paths that begin with ``start``."""
+    lines = scan.select(
+        scanned_path().alias("abs_path"), F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line")
+    )
+    return _bare(lines.where(F.col("abs_path").startswith(start)).mapInArrow(_mark_first, LINES))
 
 
 def _plain(path: str) -> str:
@@ -153,6 +162,31 @@ def _plain(path: str) -> str:
     return re.sub(r"^(\w+):///", r"\1:/", path)
 
 
+def new_files(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files under ``prefix`` as a stream: ``abs_path`` of each that is not empty, once, without its contents.
+
+    Spark's file streams leave out names starting with ``_`` or ``.``, the
+    usual mark of files still being written.
+    """
+    root_uri, start = _start_folder(spark, root, prefix)
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(_as_pattern(start)).select(F.col("path").alias("abs_path")).where(F.col("abs_path").startswith(f"{root_uri}/{prefix}"))
+
+
+def rows_of_files(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """The data lines of the files at some absolute paths, each with its own file's header; columns as in :func:`read_rows`."""
+    root_uri, _ = _start_folder(spark, root, "")
+    if not paths:
+        lines = spark.createDataFrame([], LINES)
+    else:
+        scan = spark.read.option("lineSep", "\n").text([_as_pattern(path) for path in paths])
+        lines = _marked_lines(scan)
+    return _data_rows(lines, _headers(lines, len(paths)), root_uri)
+
+
 def cells_of(line: Column) -> Column:
     """A line's cells by CSV rules: quoted cells lose their quotes, keep commas, and have ``""`` for ``"``."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(1))

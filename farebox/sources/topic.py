@@ -70,6 +70,25 @@ def read_envelopes(
     return df
 
 
+def store_as_topic(messages: DataFrame, topic: str, path: str) -> None:
+    """Store ``key`` and ``value`` of new messages in a broker's envelope, each task's as a partition of its own.
+
+    The files stand in for a topic where no broker can be reached; ``path``
+    takes one call's messages, as partitions and offsets start from 0.
+    """
+    position = F.monotonically_increasing_id()  # the task's number above the lower 33 bits
+    envelope = messages.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        F.shiftright(position, 33).cast("int").alias("partition"),
+        position.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    envelope.write.mode("append").parquet(path)
+
+
 def publish(
     messages: DataFrame,
     topic: str,

@@ -14,7 +14,11 @@ from farebox.sources.topic import DEFAULT_TOPIC
 
 def typed_csv_trips(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The trip CSV files as typed trips: ``file_path``, the 18 typed fields, ``duration_mins``."""
-    rows = read_trip_csv(spark, root, prefix)
+    return typed_rows(read_trip_csv(spark, root, prefix))
+
+
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """The text fields of trip CSV rows converted, with ``duration_mins`` added."""
     typed_rows = rows.select("file_path", *[typed(f, F.col(f)).alias(f) for f in TRIP_FIELDS])
     return typed_rows.withColumn(
         "duration_mins", duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")

@@ -79,6 +79,11 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, replacing an earlier one."""
     fs, p = _fs_path(spark, path)
