@@ -8,6 +8,8 @@ away to hold a near duplicate. Vectors found there are compared exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -92,16 +94,23 @@ def near_vector_groups(
     ``vec_id`` that links lead to, and only that vector is ``kept``. The
     codebooks are fitted on at most ``most_rows`` vectors, chosen by hash; all
     vectors are indexed and searched for, and every link is found. Vectors that
-    are null, all zero, hold a null or non-finite number, or have another length
-    than most link with nothing. Equal vectors are compared once for all. One
-    row per input row; other columns are ignored.
+    are null, all zero, or hold a null or non-finite number link with nothing,
+    and vectors of different length do not link; each length gets an index of
+    its own. Equal vectors are compared once for all. One row per input row;
+    other columns are ignored.
     """
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    length = vectors.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size = length["n"]
-    sample = vectors.filter(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_rows).toArrow()
+    length = F.size("embedding")
+    lengths = [row[0] for row in vectors.filter(length > 0).select(length).distinct().collect()]
+    empty = vectors.filter(F.coalesce(length, F.lit(0)) <= 0)
+    alone = empty.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    groups = [_groups_of_length(vectors.filter(length == size), size, cosine, most_rows, centroids) for size in sorted(lengths)]
+    return reduce(DataFrame.unionByName, groups, alone)
+
+
+def _groups_of_length(vectors: DataFrame, size: int, cosine: float, most_rows: int, centroids: int) -> DataFrame:
+    """The groups among vectors of one length."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_rows).toArrow()
     _, points = usable(sample["embedding"], size)
     books = (codebook(points[:, : size // 2], centroids), codebook(points[:, size // 2 :], centroids)) if len(points) else None
     if books is None:

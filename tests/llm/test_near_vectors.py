@@ -63,3 +63,11 @@ def test_odd_vectors(spark):
     assert [r.component_id for r in rows] == [*range(10), 10, 10, 10, 13]
     for odd in ([], [(1, None, None)]):
         assert len(near_vector_groups(spark.createDataFrame(odd, SCHEMA)).collect()) == len(odd)
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [1.0, 0.0, 0.0]), (6, []), (7, None), (8, [3.0]), (9, [0.0])]
+    found = near_vector_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7), 8: (0, 8), 9: (0, 9)
+    }
