@@ -70,8 +70,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: measures of its text, and whether enough is left without the lines its host repeats."""
-    return judge_documents(documents(spark, tables_dir)).drop("text")
+    """Per document: measures of its text, whether enough is left without the lines its host repeats, and a digest of the rest."""
+    out = judge_documents(documents(spark, tables_dir))
+    return out.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)).drop("text")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
