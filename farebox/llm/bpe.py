@@ -10,6 +10,7 @@ of them, are merged thousands at a time, one array row per piece and tree.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,10 @@ class Vocabulary:
         self.ranks = np.argsort(pairs)
         self.pairs = pairs[self.ranks]
 
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge ranks of pairs of ids, ``NONE`` where a pair never merges."""
         pair = (left << 32) | right
@@ -101,8 +106,7 @@ def merge_rows(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 def merge_long(piece: bytes, vocabulary: Vocabulary) -> list[int]:
     """The token ids of one long piece, by a tree in plain lists."""
-    ranks = {int(p): int(r) for p, r in zip(vocabulary.pairs, vocabulary.ranks, strict=True)}
-    merged, none = vocabulary.merged.tolist(), len(vocabulary.pairs)
+    ranks, merged, none = vocabulary.rank_of_pair, vocabulary.merged, len(vocabulary.pairs)
     ids = [*vocabulary.of_byte[np.frombuffer(piece, np.uint8)].tolist(), -1]
     n = len(piece)
     after, before = [*range(1, n + 1), n], [0, *range(n)]
@@ -114,7 +118,7 @@ def merge_long(piece: bytes, vocabulary: Vocabulary) -> list[int]:
     while tree[1][0] < none:
         first, left = tree[1]
         right = after[left]
-        ids[left], ids[right] = merged[first], -1
+        ids[left], ids[right] = int(merged[first]), -1
         after[left] = after[right]
         before[after[right]] = left
         for at, value in ((right, (none, right)), (left, None), (before[left], None)):

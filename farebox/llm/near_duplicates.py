@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farebox.llm.blocks import answers, count_blocks, cuts, hashes_by_range
 from farebox.llm.components import components
 from farebox.llm.storage import stored
-from farebox.llm.texts import LOWER, SpanHash, mixed, slices, text_bytes, whole_windows, word_hashes, words
+from farebox.llm.texts import LOWER, SpanHash, mixed, slices, string_hashes, text_bytes, whole_windows, words
 
 COORDINATES = 64
 MATCHES = 32  # of 64; texts with a similarity of 0.75 agree in fewer with a chance of 5 in a million
@@ -33,7 +33,7 @@ def shingles(column, size: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column)
     data = LOWER[data]
     starts, ends, firsts = words(data, offsets)
-    hashes = SpanHash(word_hashes(data, starts, ends))
+    hashes = SpanHash(string_hashes(data, starts, ends))
     count = np.diff(firsts)
     short = np.flatnonzero((count > 0) & (count < size))
     begin = np.concatenate([whole_windows(firsts, size), firsts[short]])

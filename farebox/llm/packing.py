@@ -34,20 +34,28 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     from farebox.llm.bpe import PIECES, byte_letters
 
     with open(tokenizer_file, encoding="utf-8") as file:
-        content = json.load(file)
+        vocabulary = file.read()
+    content = json.loads(vocabulary)
     letters = byte_letters()
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(letters[c] for c in t): k for t, k in content["model"]["vocab"].items() if t not in special}
 
     def encode(batches):
         import tiktoken
+        from tokenizers import Tokenizer
 
         encoding = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+        slower = None
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 rows = []
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    try:
+                        ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                    except ValueError:  # its pattern gives up on about a million blanks in a row
+                        slower = slower or Tokenizer.from_str(vocabulary)
+                        ids = slower.encode(text, add_special_tokens=False).ids
+                    ids = np.append(ids, end_id).astype("<u4")
                     rows += [(doc, k, min(capacity, len(ids) - k), len(ids), ids[k : k + capacity].tobytes()) for k in range(0, len(ids), capacity)]
                 columns = list(zip(*rows, strict=True))
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]

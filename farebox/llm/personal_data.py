@@ -8,6 +8,8 @@ whether it is valid.
 
 from __future__ import annotations
 
+import re
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ KINDS = ("email", "ip", "card", "phone", "url", "account")
 DIGITS = frozenset("0123456789")
 ALNUM = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
 LOCAL, LABEL = ALNUM | frozenset("._%+-"), ALNUM | {"-"}
+URL_END = re.compile(r"[\s<>\"']|\Z")
 PHONE = DIGITS | frozenset(" ().-")
 # Words before a number or code that identifies a person's account or papers.
 CUES = ("account", "acct", "iban", "passport", "ssn", "tax id", "customer id", "member id")
@@ -114,7 +117,14 @@ def _account(text: str, at: int):
         at = _run(text, end, BETWEEN)
     if end := _spaced_iban(text, at):
         return at, end
-    end = _run(text, at, ALNUM | {"-"})
+    size = 0
+    end = at
+    for end in range(at, len(text) + 1):
+        if end == len(text) or text[end] != "-" and text[end] not in ALNUM:
+            break
+        size += text[end] != "-"
+        if size > 34:
+            return None
     while end > at and text[end - 1] == "-":
         end -= 1
     code = text[at:end].replace("-", "")
@@ -143,6 +153,7 @@ def anchors() -> ahocorasick.Automaton:
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of all personal data, in order; kinds as numbered in ``KINDS``."""
     spans, done = [], dict.fromkeys(KINDS, 0)
+    stop = sign = 0  # end of the last stretch without blanks that was searched for a URL, and its last @ or =
     lower = text.replace("\u0130", "I").lower()  # the dotted I alone would become two characters and move the rest
     for last, (kind, size) in automaton.iter(lower):
         at, found = last - size + 1, []
@@ -164,10 +175,10 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
             start = at
             while start > done[kind] and text[start - 1] in ALNUM:
                 start -= 1
-            end = at + 3
-            while end < len(text) and not text[end].isspace() and text[end] not in "<>\"'":
-                end += 1
-            found = [(start, end)] if start < at and end > at + 3 and ("@" in text[at:end] or "=" in text[at:end]) else []
+            if at + 3 > stop:
+                stop = URL_END.search(text, at + 3).start()
+                sign = max(text.rfind("@", at, stop), text.rfind("=", at, stop))
+            found = [(start, stop)] if start < at and stop > at + 3 and sign > at else []
         elif not (at and text[at - 1].isalnum()):
             found = [_account(text, last + 1)]
         for span in filter(None, found):

@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farebox.llm.blocks import answers, count_blocks, hashes_by_range, in_blocks
-from farebox.llm.texts import SpanHash, covered, text_bytes, whole_windows, word_hashes, words
+from farebox.llm.texts import SpanHash, covered, string_hashes, text_bytes, whole_windows, words
 
 
 def _window_hashes(data, starts, ends, firsts, size):
     """Starts of all whole windows, and a rolling hash of the words in each."""
     at = whole_windows(firsts, size)
-    return at, SpanHash(word_hashes(data, starts, ends)).windows(size)[at]
+    return at, SpanHash(string_hashes(data, starts, ends)).windows(size)[at]
 
 
 def _kept_text(data, starts, ends, firsts, keep) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.storage import stored
-from farebox.llm.texts import BYTE_VALUES, LOWER, SpanHash, mixed, slices, text_bytes, whole_windows, word_hashes, words
+from farebox.llm.texts import LOWER, SpanHash, combined, mixed, slices, string_hashes, text_bytes, whole_windows, words
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 INSIDE = (np.arange(256) & 0xC0) == 0x80  # bytes that continue a character
@@ -41,7 +41,7 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     characters = _sums(~INSIDE[data], np.arange(len(data) + 1))
     characters = np.concatenate([[0], np.cumsum(characters)])
     at = whole_windows(firsts, WINDOW)
-    again, _ = _repeated(doc[at], SpanHash(word_hashes(data, starts, ends)).windows(WINDOW)[at])
+    again, _ = _repeated(doc[at], SpanHash(string_hashes(data, starts, ends)).windows(WINDOW)[at])
     change = np.bincount(at[again], minlength=len(doc) + 1) - np.bincount(at[again] + WINDOW, minlength=len(doc) + 1)
     # Lines that hold a word: where their first word is.
     breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
@@ -53,10 +53,10 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     end = newline[np.searchsorted(newline, starts[opens], "right")]
     edge = np.unique(np.concatenate([np.flatnonzero(data == 0x0A) + 1, offsets]))
     begin = edge[np.searchsorted(edge, starts[opens], "right") - 1]
-    duplicate, earliest = _repeated(owner, SpanHash(BYTE_VALUES[data])(begin, end))
-    plain = SpanHash(word_hashes(LOWER[data], starts, ends))(opens, opens + n_words)
+    duplicate, earliest = _repeated(owner, string_hashes(data, begin, end))
+    plain = combined(string_hashes(LOWER[data], starts, ends), n_words)
     lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(part) + 1)), pa.int32()), pa.array(values, kind))
-    text = SpanHash(BYTE_VALUES[data])(offsets[:-1], offsets[1:])
+    text = string_hashes(data, offsets[:-1], offsets[1:])
     columns = {
         "doc_id": part["doc_id"],
         "text": part["text"],

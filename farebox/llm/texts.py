@@ -1,9 +1,9 @@
 """Many texts at once as one byte array: words, polynomial hashes and coverage.
 
 White space is the bytes 0x20 and 0x09-0x0D, so words can be found in UTF-8
-without decoding it. Hashes are polynomials modulo 2**64 over randomly mapped
-bytes, followed by a bit mixer; two different strings share one with a chance
-of about 2**-64.
+without decoding it. Spans of up to some hundred values get hashes that are
+polynomials modulo 2**64; longer strings with a regular pattern may share one,
+so whole words, lines and texts are told apart by ``string_hashes``.
 """
 
 from __future__ import annotations
@@ -97,6 +97,30 @@ class SpanHash:
         return mixed((self.sums[size:] - self.sums[:-size]) * self.inverse[: len(self.sums) - size])
 
 
+def combined(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each run of neighbours; the runs follow on one another and hold ``sizes`` values.
+
+    Every value is mixed with its place before they are added, so no pattern
+    of values makes two runs alike.
+    """
+    ends = np.cumsum(sizes)
+    place = np.arange(len(values)) - np.repeat(ends - sizes, sizes)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mixed(values ^ mixed(place.astype(np.uint64) + np.uint64(1))), out=sums[1:])
+    return mixed(sums[ends] - sums[ends - sizes] + mixed(sizes.astype(np.uint64) + np.uint64(1)))
+
+
+def string_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each span, read eight at a time."""
+    sizes = (ends - starts + 7) >> 3
+    last = np.cumsum(sizes)
+    at = np.repeat(starts - 8 * (last - sizes), sizes) + 8 * np.arange(int(last[-1]) if len(last) else 0)
+    left = np.minimum(np.repeat(ends, sizes) - at, 8)
+    eight = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    whole = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+    return combined(eight[at] & whole[left], sizes) + mixed((ends - starts).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return SpanHash(BYTE_VALUES[data])(starts, ends)
 
