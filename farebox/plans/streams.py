@@ -14,29 +14,27 @@ out)`` streams any :class:`MessageSource` or :class:`TopicSource` into given fol
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from farebox.operators import distributions as D
 from farebox.operators.lookups import enrich, with_payment
 from farebox.operators.records import cleaned, decode_envelope, event_times, raw_codes, typed_trips
-from farebox.operators.windows import LATENESS, late_windows, window_counts, with_lateness
+from farebox.operators.windows import WINDOWS_PER_ROW, window_counts, with_lateness
 from farebox.schemas import EVENT_TIME
 from farebox.session import prepare, run_dir, table_path
 from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes, read_topic
 from farebox.streaming import storage
-from farebox.streaming.sinks import (
-    BATCH_ID,
-    append_to_table,
-    current,
-    latest,
-    materialize,
-    run_until_idle,
-)
+from farebox.streaming.change_log import BATCH_ID, newest_rows
+from farebox.streaming.sinks import append_to_table, current, materialize, run_until_idle
+
+WINDOW_KEYS = ("passenger_count", "window_start", "window_end")
 
 
 @dataclass(frozen=True)
@@ -79,11 +77,14 @@ class Output:
     Without a ``trigger`` a job consumes what is available and returns. With
     one, such as ``{"processingTime": "1 minute"}``, it keeps running and
     returns once its query is stopped; its result stays readable meanwhile.
+    ``file_format`` is that of the archive tables, for example ``delta`` where
+    Delta Lake is installed.
     """
 
     path: str
     checkpoint: str
     trigger: dict | None = None
+    file_format: str = "parquet"
 
     @staticmethod
     def fresh(spark: SparkSession, job: str) -> Output:
@@ -99,7 +100,7 @@ def table_source(spark: SparkSession, tables_dir: str, topic: str | None = DEFAU
     return MessageSource(tables_dir.rstrip("/"), file_glob="trip_messages.parquet", topic=topic)
 
 
-def _run(spark, stream: DataFrame, out: Output, mode: str, finish=None, name=None) -> DataFrame:
+def _run(spark, stream: DataFrame, out: Output, mode: str, finish=None, name=None, keys=None) -> DataFrame | None:
     query = materialize(
         stream,
         out.path,
@@ -108,8 +109,11 @@ def _run(spark, stream: DataFrame, out: Output, mode: str, finish=None, name=Non
         finish=finish,
         query_name=name,
         trigger=out.trigger,
+        keys=keys,
     )
     run_until_idle(query)
+    if keys:
+        return None
     return current(spark, out.path) if mode == "complete" else spark.read.parquet(out.path)
 
 
@@ -201,10 +205,8 @@ def watermarked_window_counts_from(spark, source: MessageSource, out: Output) ->
 
 def sliding_window_counts_update_from(spark, source: MessageSource, out: Output) -> DataFrame:
     """Sliding-window passenger counts in update mode, folded to each window's latest count."""
-    changes = _run(spark, _windowed(spark, source), out, "update")
-    return latest(changes, ("passenger_count", "window_start", "window_end")).select(
-        "passenger_count", "window_start", "window_end", "count"
-    )
+    _run(spark, _windowed(spark, source), out, "update", keys=WINDOW_KEYS)
+    return newest_rows(spark, out.path, WINDOW_KEYS)
 
 
 def sliding_window_counts_complete_from(spark, source: MessageSource, out: Output) -> DataFrame:
@@ -215,70 +217,81 @@ def sliding_window_counts_complete_from(spark, source: MessageSource, out: Outpu
 # Archives: append-only tables fed by checkpointed streams.
 
 
+def _archive(stream: DataFrame, out: Output, table: str) -> DataFrame:
+    run_until_idle(append_to_table(stream, table, out.path, out.checkpoint, file_format=out.file_format, trigger=out.trigger))
+    return stream.sparkSession.read.format(out.file_format).load(out.path)
+
+
 def archive_raw_messages_from(
     spark: SparkSession, source: MessageSource, out: Output, table: str
 ) -> DataFrame:
     """Append every message of the source's topic, unparsed and with its full envelope, to ``table``."""
     prepare(spark)
-    query = append_to_table(source.read(spark), table, out.path, out.checkpoint, trigger=out.trigger)
-    run_until_idle(query)
-    return spark.read.parquet(out.path)
+    return _archive(source.read(spark), out, table)
 
 
 def archive_enriched_trips_from(
     spark: SparkSession, source: MessageSource, out: Output, table: str
 ) -> DataFrame:
     """Append the labelled trips of the source's topic to ``table``."""
-    query = append_to_table(enrich(_typed(spark, source)), table, out.path, out.checkpoint, trigger=out.trigger)
-    run_until_idle(query)
-    return spark.read.parquet(out.path)
+    return _archive(enrich(_typed(spark, source)), out, table)
 
 
-# Watermark report. Times are kept in microseconds since the epoch.
+class BatchReports(StreamingQueryListener):
+    """Keeps what Spark reports about each micro-batch of one query, as a JSON file per batch."""
 
-_DROPS = "input_rows bigint, watermark bigint, late_rows bigint, late_row_windows bigint, newest bigint, next_watermark bigint"
+    def __init__(self, spark: SparkSession, query_name: str, path: str):
+        self.spark, self.query_name, self.path = spark, query_name, path
+        self.run, self.ended = None, threading.Event()
 
-def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> DataFrame:
-    """Per micro-batch of the watermarked window stream: how much of its input came too late.
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.query_name:
+            self.run = event.runId
 
-    ``input_rows``; ``watermark``, before which windows were closed for this
-    batch (NULL while there was none); ``late_rows``, missing from at least
-    one of their windows; ``late_row_windows``, the pairs of row and window
-    dropped. Spark tests rows against the watermark that the batch before ran
-    with, so times count from the second batch after theirs on.
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        if batch.name == self.query_name and "arrived" in batch.observedMetrics:
+            arrived = batch.observedMetrics["arrived"]
+            report = {BATCH_ID: batch.batchId, "watermark": batch.eventTime.get("watermark"), "input_rows": arrived["rows"], "timed": arrived["timed"]}
+            storage.write_text(self.spark, f"{self.path}/{batch.batchId}.json", json.dumps(report))
 
-    Each batch's row is written under its id together with the newest event
-    times it goes by, so a restarted report continues where it stopped.
-    """
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run:
+            self.ended.set()
 
-    known: dict[int, tuple] = {}
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id - 1 not in known:  # the first batch after a restart
-            before = spark.read.schema(_DROPS).json(f"{out.path}/{BATCH_ID}={batch_id - 1}").first()
-            known[batch_id - 1] = (before.newest, before.next_watermark)
-        newest, mark = known.pop(batch_id - 1, (None, None))
-        late = late_windows(F.col(EVENT_TIME), F.timestamp_micros(F.lit(mark).cast("bigint")))
-        counts = batch.agg(F.count(F.lit(1)), F.count_if(late > 0), F.sum(late), F.unix_micros(F.max(EVENT_TIME))).first()
-        latest_time = max((t for t in (newest, counts[3]) if t is not None), default=None)
-        next_mark = None if newest is None else newest - 60_000_000 * int(LATENESS.removesuffix(" minutes"))
-        row = {
-            "input_rows": counts[0],
-            "watermark": mark,
-            "late_rows": counts[1],
-            "late_row_windows": counts[2] or 0,
-            "newest": latest_time,
-            "next_watermark": next_mark,
-        }
-        storage.write_text(spark, f"{out.path}/{BATCH_ID}={batch_id}/report.json", json.dumps(row))
-        known[batch_id] = (latest_time, next_mark)
-
-    times = _typed(spark, source, [EVENT_TIME]).select(EVENT_TIME)
-    writer = times.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(report)
-    run_until_idle(writer.trigger(**(out.trigger or {"availableNow": True})).start())
-    watermark = F.timestamp_micros("watermark").alias("watermark")
-    columns = (BATCH_ID, "input_rows", watermark, "late_rows", "late_row_windows")
-    return spark.read.schema(f"{_DROPS}, {BATCH_ID} bigint").json(out.path).select(*columns).orderBy(BATCH_ID)
+
+def watermark_drop_report_from(spark, source: MessageSource, out: Output) -> DataFrame:
+    """Per micro-batch with input of the watermarked window stream: how much of its input came too late to be counted.
+
+    ``input_rows``; ``watermark``, as Spark reports it for the batch (NULL
+    while there is none); ``late_row_windows``, the pairs of row and window
+    that arrived but are missing from the counts. The stream runs in update
+    mode, so what a batch has counted is how far its windows' counts rose.
+    """
+    name = f"watermark_report_{uuid.uuid4().hex}"
+    trips = _typed(spark, source, ["passenger_count", EVENT_TIME])
+    arrived = trips.observe("arrived", F.count(F.lit(1)).alias("rows"), F.count(EVENT_TIME).alias("timed"))
+    reports = BatchReports(spark, name, f"{out.path}/reports")
+    spark.streams.addListener(reports)
+    try:
+        windows = Output(f"{out.path}/windows", out.checkpoint, out.trigger)
+        changes = _run(spark, window_counts(with_lateness(arrived)), windows, "update", name=name)
+        reports.ended.wait(60)  # reports arrive shortly after their batches
+    finally:
+        spark.streams.removeListener(reports)
+    before = F.lag("count", 1, 0).over(Window.partitionBy(*WINDOW_KEYS).orderBy(BATCH_ID))
+    counted = changes.select(BATCH_ID, (F.col("count") - before).alias("rise")).groupBy(BATCH_ID).agg(F.sum("rise").alias("counted"))
+    batches = spark.read.schema(f"{BATCH_ID} bigint, watermark timestamp, input_rows bigint, timed bigint").json(f"{out.path}/reports")
+    late = WINDOWS_PER_ROW * F.col("timed") - F.coalesce("counted", F.lit(0))
+    return (
+        batches.join(counted, BATCH_ID, "left")
+        .select(BATCH_ID, "input_rows", F.when(F.col("watermark") > F.timestamp_seconds(F.lit(0)), F.col("watermark")).alias("watermark"), late.alias("late_row_windows"))
+        .where("input_rows > 0")
+        .orderBy(BATCH_ID)
+    )
 
 
 # The same jobs over the trip_messages table of a tables folder.

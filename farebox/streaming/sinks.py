@@ -11,12 +11,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.streaming import storage
+from farebox.streaming.change_log import BATCH_ID, add_changes
 
-BATCH_ID = "batch_id"
 VERSION = "version"
 KEPT_VERSIONS = 5
 
@@ -105,6 +104,7 @@ def materialize(
     trigger: dict | None = None,
     query_name: str | None = None,
     partitions: int | None = None,
+    keys: tuple[str, ...] | None = None,
 ) -> StreamingQuery:
     """Keep a streaming query's current result readable as Parquet at ``path``.
 
@@ -115,6 +115,9 @@ def materialize(
       one. A few older ones stay for readers that have opened them.
     - ``update``: each batch's changed rows are written under
       ``path/batch_id=N``; :func:`latest` folds them into the current result.
+      With ``keys``, which name one row of the result each, the changes are
+      merged on the way (see :mod:`farebox.streaming.change_log`), and
+      :func:`~farebox.streaming.change_log.newest_rows` reads the result.
 
     Rewrites and change-log writes are idempotent per batch id, so a batch
     redone after a failure leaves the same files. ``partitions`` sets the
@@ -143,7 +146,10 @@ def materialize(
 
     def write_update(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_ID}={batch_id}")
+        if keys:
+            add_changes(out, path, batch_id, keys)
+        else:
+            out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_ID}={batch_id}")
 
     if mode == "complete":
         writer = writer.outputMode("complete").foreachBatch(write_complete)
@@ -165,13 +171,6 @@ def current(spark: SparkSession, path: str) -> DataFrame:
     raise FileNotFoundError(f"no complete result at {path} yet")
 
 
-def latest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Fold an update-mode change log into each key's latest row."""
-    values = [c for c in changes.columns if c not in keys and c != BATCH_ID]
-    latest_row = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_row")
-    return changes.groupBy(*keys).agg(latest_row).select(*keys, "_row.*")
-
-
 def run_until_idle(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a query with an ``availableNow`` trigger to consume its input and stop.
 

@@ -64,31 +64,24 @@ def test_complete_mode_drops_nothing(spark, late_source, scratch):
 
 def test_drop_report_counts_what_the_window_stream_drops(spark, late_source, scratch):
     rows = S.watermark_drop_report_from(spark, late_source, _out(scratch, "r")).collect()
-    assert [(r.batch_id, r.input_rows, r.late_rows, r.late_row_windows) for r in rows] == [
-        (0, 2, 0, 0), (1, 1, 0, 0), (2, 1, 0, 0), (3, 3, 2, 5), (4, 1, 0, 0),
+    assert [(r.batch_id, r.input_rows, r.late_row_windows) for r in rows] == [
+        (0, 2, 0), (1, 1, 0), (2, 1, 0), (3, 3, 5), (4, 1, 0),
     ]
+    assert [r.watermark and r.watermark.strftime("%H:%M") for r in rows] == [None, "09:05", "11:00", "11:01", "11:01"]
     everything = S.sliding_window_counts_complete_from(spark, late_source, _out(scratch, "all"))
     in_time = S.sliding_window_counts_update_from(spark, late_source, _out(scratch, "in_time"))
     assert sum(_counts(everything).values()) - sum(_counts(in_time).values()) == 5
 
 
-def test_drop_report_is_the_same_after_a_restart_and_with_more_tasks(spark, scratch):
-    whole, steps = os.path.join(scratch, "whole"), os.path.join(scratch, "steps")
-    copies = [[_payload(t) for t in b] * 8 for b in LATE_BATCHES]
-    write_batches(spark, whole, copies)
-    one = MessageSource(whole, file_glob="batch_*.parquet", max_files_per_trigger=1)
-    expected = S.watermark_drop_report_from(spark, one, _out(scratch, "one")).collect()
-    key = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "1024")
-    try:
-        for k, batch in enumerate(copies):
-            write_batches(spark, steps, [batch], first_index=k)
-            source = MessageSource(steps, file_glob="batch_*.parquet", max_files_per_trigger=1)
-            report = S.watermark_drop_report_from(spark, source, _out(scratch, "resumed")).collect()
-    finally:
-        spark.conf.set(key, before)
-    assert report == expected and report[3].late_row_windows == 40
+def test_drop_report_goes_on_after_restarts(spark, scratch):
+    folder, out = os.path.join(scratch, "steps"), _out(scratch, "resumed")
+    source = MessageSource(folder, file_glob="batch_*.parquet", max_files_per_trigger=1)
+    for k, times in enumerate(LATE_BATCHES):
+        write_batches(spark, folder, [[_payload(t) for t in times] * 8], first_index=k)
+        report = S.watermark_drop_report_from(spark, source, out).collect()
+        assert len(report) == k + 1
+    assert [r.input_rows for r in report] == [8 * len(times) for times in LATE_BATCHES]
+    assert [r.late_row_windows for r in report] == [0, 0, 0, 40, 0]
 
 
 def test_jobs_take_a_topic_and_keep_running_until_stopped(spark, late_source, scratch, monkeypatch):
@@ -195,3 +188,10 @@ def test_complete_results_stay_readable_between_batches(spark, scratch):
         seen.append(row[1])
     (row,) = current(spark, out).collect()
     assert seen == sorted(seen) and row[1] == 12
+
+
+def test_archives_keep_the_format_asked_for(spark, late_source, scratch):
+    out = _out(scratch, "orc")
+    out = Output(out.path, out.checkpoint, file_format="orc")
+    assert S.archive_raw_messages_from(spark, late_source, out, "archive_as_orc").count() == 8
+    assert spark.read.orc(out.path).columns[:3] == ["key", "value", "topic"]
