@@ -39,12 +39,25 @@ def _by_length(table) -> dict[int, pa.Table]:
 
 def _one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """Pairs of rows that differ by one replaced letter, or of which ``long`` has one letter more."""
-    if short.shape[1] == long.shape[1]:
-        return (short[:, None] != long[None]).sum(axis=2) == 1
-    size = short.shape[1]
-    same_start = np.logical_and.accumulate(short[:, None] == long[None, :, :size], axis=2).sum(axis=2)
-    same_end = np.logical_and.accumulate((short[:, None] == long[None, :, 1:])[:, :, ::-1], axis=2).sum(axis=2)
-    return same_start + same_end >= size
+    size, more = short.shape[1], long.shape[1] - short.shape[1]
+    equal = lambda k, shift: short[:, k, None] == long[None, :, k + shift]
+    number = np.uint8 if size < 256 else np.int64
+    if not more:
+        different = np.zeros((len(short), len(long)), number)
+        for k in range(size):
+            different += ~equal(k, 0)
+        return different == 1
+    # The letters before the added one agree in place, those behind it are moved by one.
+    until = np.zeros((len(short), len(long)), number)
+    still = np.ones(until.shape, bool)
+    for k in range(size):
+        still &= equal(k, 0)
+        until += still
+    still[:] = True
+    for k in reversed(range(size)):
+        still &= equal(k, 1)
+        until += still
+    return until >= size
 
 
 def _pairs(short: np.ndarray, long: np.ndarray) -> np.ndarray:
