@@ -97,12 +97,17 @@ def typed_trips(messages: DataFrame, columns=None) -> DataFrame:
     return trips
 
 
-def typed_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its ``partition`` and ``offset`` and the 20 typed fields."""
-    record = F.from_json(utf8_text("value"), RECORD_SCHEMA)
+def typed_messages(messages: DataFrame, columns=None) -> DataFrame:
+    """Every message with its ``partition`` and ``offset`` and the typed fields, all 20 or those in ``columns``."""
+    record = F.from_json(utf8_text("value"), record_schema(columns))
     return type_fields(messages.select("partition", "offset", F.inline(F.array(record))))
 
 
+def rides(messages: DataFrame, columns) -> DataFrame:
+    """The fields in ``columns`` of every message, a message delivered more than once counting once."""
+    return typed_messages(messages, columns).dropDuplicates(["partition", "offset"]).select(*columns)
+
+
 def typed_trips_with_text(messages: DataFrame) -> DataFrame:
     """The parsed record next to its typed fields, for checking how conversion went.
 

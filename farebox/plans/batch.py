@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import distributions as D
-from farebox.operators import occupancy
+from farebox.operators import demand, occupancy, sharing
 from farebox.operators.delivery import arrival_lateness, redeliveries
 from farebox.operators.lookups import enrich, with_payment, with_rate, with_vendor, with_zone_names, with_zones
-from farebox.operators.records import typed_trips, typed_trips_with_text
+from farebox.operators.records import rides, typed_trips, typed_trips_with_text
 from farebox.operators.validity import field_validity
 from farebox.operators.windows import window_counts
 from farebox.schemas import EVENT_TIME
-from farebox.session import prepare, table_path
+from farebox.session import prepare, run_dir, table_path
 from farebox.sources.topic import DEFAULT_TOPIC, read_envelopes
 
 
@@ -178,3 +178,21 @@ def rides_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides under way per pickup borough, one row for each moment at which their number changes."""
     columns = ["PULocationID", "simulated_pickup_timestamp", "simulated_dropoff_datetime"]
     return occupancy.rides_under_way(parse_trip_messages(spark, tables_dir, columns), zones(spark, tables_dir))
+
+
+def shareable_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route, its rides and how many taxis they could save by sharing."""
+    prepare(spark)
+    started = rides(messages(spark, tables_dir), ["PULocationID", "DOLocationID", EVENT_TIME])
+    return sharing.shareable_rides(started, zones(spark, tables_dir))
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per pickup zone, date and hour beside the forecast made from earlier dates.
+
+    The hourly counts are stored in the session's shared folder first.
+    """
+    prepare(spark)
+    counts = f"{run_dir(spark, 'forecast_zone_demand')}/hourly_starts"
+    demand.hourly_starts(rides(messages(spark, tables_dir), ["PULocationID", EVENT_TIME])).write.parquet(counts)
+    return demand.forecast_demand(spark.read.parquet(counts))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import recorded_trips
+from farebox.operators import fares, recorded_trips
 from farebox.operators.durations import estimate_durations
 from farebox.operators.reconciliation import reconcile
 from farebox.operators.records import typed_messages
@@ -133,3 +133,14 @@ def reconcile_files_with_topic(spark: SparkSession, root: str, messages: DataFra
     """
     prepare(spark)
     return reconcile(file_discovery(spark, root, prefix), typed_csv_trips(spark, root, prefix), typed_messages(messages))
+
+
+def unusual_fares(spark: SparkSession, root: str, path: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Recorded trips whose fare is far from what trips of the same rate and distance cost.
+
+    The trips with a fare are stored at ``path`` first, as they are read
+    twice; nothing may be there yet.
+    """
+    prepare(spark)
+    fares.priced_trips(typed_csv_trips(spark, root, prefix)).write.mode("errorifexists").parquet(path)
+    return fares.unusual_fares(spark.read.parquet(path))
