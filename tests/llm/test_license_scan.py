@@ -55,6 +55,26 @@ def test_finds_edited_notices(spark):
     assert abs(rows[0][3] - len(prose)) < 20
 
 
+def test_finds_whole_licenses_with_added_words(spark):
+    whole = [(name, text.split()) for name, text in NOTICES if len(text.split()) > 150]
+    footer = "This footer stands on page {} here".split()
+    texts = []
+    for _, words in whole:
+        texts.append(" ".join(words[: len(words) // 2] + ["inserted"] * 40 + words[len(words) // 2 :]))
+        texts.append(" ".join(w for k in range(0, len(words), 400) for w in words[k : k + 400] + footer))
+    rows = found(spark, texts)
+    assert [r[:2] for r in rows] == [(k, whole[k // 2][0]) for k in range(len(texts))]
+    for row in rows:
+        assert row[2] > 0.87 and row[3] < 50 and row[4] > len(texts[row[0]]) - 400
+
+
+def test_tells_copies_of_a_long_license_apart(spark):
+    name, text = max(NOTICES, key=lambda notice: len(notice[1]))
+    rows = found(spark, [f"{text} {text}\n{text}", text[: len(text) // 2]])
+    assert [r[:3] for r in rows] == [(0, name, 1.0)] * 3
+    assert all(a[4] <= b[3] for a, b in zip(rows, rows[1:], strict=False))
+
+
 def test_agrees_with_a_plain_search_for_whole_notices(spark, odd_texts):
     rng = random.Random(4)
     short = [(n, t) for n, t in NOTICES if len(t) < 100]
