@@ -48,32 +48,61 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def fit(doc: np.ndarray, bucket: np.ndarray, label: np.ndarray, terms: int = 256, rank: int = 4, steps: int = 400) -> FactorizationMachine:
+class SparseRows:
+    """Sums over distinct pairs of row and column, by row or by column."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int):
+        def grouped(by, other, n):
+            order = np.argsort(by, kind="stable")
+            firsts = np.flatnonzero(np.diff(by[order], prepend=-1))
+            return other[order], firsts, by[order][firsts], n
+
+        self._by_row = grouped(rows, columns, n_rows)
+        self._by_column = grouped(columns, rows, n_columns)
+
+    @staticmethod
+    def _sums(group, values: np.ndarray) -> np.ndarray:
+        members, firsts, owners, n = group
+        out = np.zeros((n, values.shape[1]))
+        if len(members):
+            out[owners] = np.add.reduceat(values[members], firsts, axis=0)
+        return out
+
+    def by_row(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of ``values`` of its columns."""
+        return self._sums(self._by_row, values)
+
+    def by_column(self, values: np.ndarray) -> np.ndarray:
+        """For each column, the sum of ``values`` of its rows."""
+        return self._sums(self._by_column, values)
+
+
+def fit(doc: np.ndarray, bucket: np.ndarray, label: np.ndarray, rank: int = 4, steps: int = 400) -> FactorizationMachine:
     """Learn from distinct pairs of document and bucket, and one 0/1 label per document.
 
-    Only the ``terms`` buckets whose presence goes furthest with the label take
-    part, each present in at least five documents.
+    Every bucket takes part that is present in at least five documents and
+    whose presence goes with the label further than chance lets one expect.
     """
     n, share = max(1, len(label)), (label.sum() + 0.5) / (len(label) + 1)
     present, toxic = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, label[doc], BUCKETS)
     surprise = np.where(present >= 5, np.abs(toxic - present * share) / np.sqrt(present * share * (1 - share) + 1), 0)
-    chosen = np.sort(np.argsort(-surprise, kind="stable")[:terms])
-    chosen = chosen[surprise[chosen] > 3]
+    chosen = np.flatnonzero(surprise > 3)
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
-    x = np.zeros((n, len(chosen)), np.float32)
     known = column[bucket] >= 0
-    x[doc[known], column[bucket][known]] = 1
+    x = SparseRows(doc[known], column[bucket][known], n, len(chosen))
     rng = np.random.default_rng(7)
     values = [np.array([np.log(share / (1 - share))]), np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), rank))]
     mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, steps + 1 if len(label) else 1):
         bias, weights, factors = values
-        sums = x @ factors
-        out = bias + x @ weights + 0.5 * (sums**2 - x @ factors**2).sum(axis=1)
+        summed = x.by_row(np.column_stack([weights - 0.5 * (factors**2).sum(axis=1), factors]))
+        sums = summed[:, 1:]
+        out = bias + summed[:, 0] + 0.5 * (sums**2).sum(axis=1)
         error = (1 / (1 + np.exp(-np.clip(out, -30, 30))) - label) / n
-        pull = x.T @ error
-        slopes = [error.sum(keepdims=True), pull + 2e-4 * weights, x.T @ (error[:, None] * sums) - pull[:, None] * factors + 2e-4 * factors]
+        pulls = x.by_column(error[:, None] * np.column_stack([np.ones(n), sums]))
+        pull = pulls[:, 0]
+        slopes = [error.sum(keepdims=True), pull + 2e-4 * weights, pulls[:, 1:] - pull[:, None] * factors + 2e-4 * factors]
         for k, slope in enumerate(slopes):  # Adam
             mean[k] = 0.9 * mean[k] + 0.1 * slope
             square[k] = 0.999 * square[k] + 0.001 * slope**2

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
-from farebox.llm.toxicity import held_out, learn, score
+import numpy as np
+import pyarrow as pa
+
+from farebox.llm.toxicity import document_terms, fit, held_out, learn, score
 from tests.llm.conftest import as_documents
 
 
@@ -34,6 +39,31 @@ def test_learns_pairs_that_no_sum_of_weights_can(spark):
     assert held_out_accuracy(spark, texts, labels) > 0.95
 
 
+def test_scores_equal_an_explicit_sum_over_all_pairs():
+    texts, labels = made_up(600, lambda insult, group: insult and group)
+    column = pa.array(texts)
+    model = fit(*document_terms(column), np.array(labels, float))
+    assert len(model.weights) >= 2
+    for text, found in zip(texts[:50], model.scores(column), strict=False):
+        terms = [t for t in model.column[document_terms(pa.array([text]))[1]] if t >= 0]
+        total = model.bias + sum(model.weights[t] for t in terms)
+        total += sum(model.factors[a] @ model.factors[b] for a, b in itertools.combinations(terms, 2))
+        assert math.isclose(found, 1 / (1 + math.exp(-total)), rel_tol=1e-9)
+
+
+def test_learns_from_hundreds_of_telling_terms():
+    """Each of 600 made-up stand-ins for an insult marks a few texts; none may be left out."""
+    insults = [f"insult{a}{b}ish" for a in "abcdefghijklmnopqrstuvwxy" for b in "abcdefghijklmnopqrstuvwx"]
+    harmless = [f"plain{a}{b}" for a in "abcdefghij" for b in "abcdefghij"]
+    rng = random.Random(6)
+    with_insult = lambda k: f"{' '.join(rng.choices(harmless, k=8))} {insults[k % 600]}"
+    without = lambda: " ".join(rng.choices(harmless, k=9))
+    texts = [with_insult(k) for k in range(15000)] + [without() for _ in range(45000)]
+    model = fit(*document_terms(pa.array(texts)), np.repeat([1.0, 0.0], [15000, 45000]), steps=150)
+    assert (model.scores(pa.array([with_insult(k) for k in range(600)])) > 0.5).all()
+    assert (model.scores(pa.array([without() for _ in range(600)])) < 0.5).all()
+
+
 def test_odd_rows(spark, odd_texts):
     docs = as_documents(spark, odd_texts)
     labels = spark.createDataFrame([(0, 1), (1, None), (4, 0), (4, 1), (None, 1)], "doc_id bigint, toxic int")
