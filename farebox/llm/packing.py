@@ -10,6 +10,7 @@ their class.
 
 from __future__ import annotations
 
+import itertools
 import json
 
 import numpy as np
@@ -22,6 +23,7 @@ from farebox.llm.texts import slices
 
 CLASSES = 256
 RANKED_TOGETHER = 20_000
+RENEWED_EVERY = 500
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
@@ -83,24 +85,30 @@ def best_pattern(values: np.ndarray, capacity: int) -> np.ndarray:
     return pattern
 
 
-def cutting_plan(counts: np.ndarray, most_columns: int = 2000) -> list[tuple[np.ndarray, int]]:
+def cutting_plan(counts: np.ndarray, gap: float = 0.001) -> list[tuple[np.ndarray, int]]:
     """Patterns of classes that fit into one sequence, and how many sequences use each.
 
     ``counts[k]`` pieces have size ``k + 1`` where a sequence holds
-    ``len(counts)``. Every piece is placed. ``most_columns`` bounds the columns
-    generated; ending there costs padding, never a piece.
+    ``len(counts)``. Every piece is placed. Columns are generated until the
+    linear program needs at most ``gap`` more sequences than the fewest that
+    any packing can do with; rounding adds at most one sequence per class.
     """
     capacity, present = len(counts), np.flatnonzero(counts)
     if not len(present):
         return []
-    need = counts[present].astype(float)
+    # Slightly uneven needs keep the program from turning in circles between equal plans.
+    need = counts[present] + 1e-7 * np.random.default_rng(3).random(len(present))
     basis = np.diag(capacity // (present + 1)).astype(float)
     inverse, times = np.diag(1 / basis.diagonal()), need / basis.diagonal()
-    for _ in range(most_columns):
+    for step in itertools.count(1):
+        if step % RENEWED_EVERY == 0:  # takes out the rounding errors gathered so far
+            inverse = np.linalg.inv(basis)
+            times = inverse @ need
         values = np.full(capacity, -1.0)
         values[present] = inverse.sum(axis=0)
         pattern = best_pattern(values, capacity)[present]
-        if (pattern * values[present]).sum() <= 1 + 1e-7:
+        # No pattern is worth more, so no plan needs fewer sequences than this one divided by that worth.
+        if (pattern * values[present]).sum() <= 1 + gap:
             break
         change = (inverse * pattern).sum(axis=1)
         ratio = np.where(change > 1e-9, np.maximum(times, 0) / np.where(change > 1e-9, change, 1), np.inf)

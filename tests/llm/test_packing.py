@@ -26,6 +26,15 @@ def test_plan_places_every_piece():
         assert sum(n for _, n in plan) <= 1.02 * (counts @ sizes) / capacity + capacity / 4
 
 
+def test_plan_is_near_the_best_one():
+    """Pieces cut from full sequences can fill these again; the plan may need 0.1 % more, and one per size."""
+    rng = np.random.default_rng(8)
+    cuts = np.sort(rng.integers(1, 64, (200_000, 2)), axis=1)
+    pieces = np.diff(cuts, prepend=0, append=64).ravel()
+    plan = cutting_plan(np.bincount(pieces[pieces > 0], minlength=65)[1:])
+    assert 200_000 <= sum(n for _, n in plan) <= 1.001 * 200_000 + 64
+
+
 def check_sequences(rows, capacity):
     sequences = defaultdict(list)
     for r in rows:
