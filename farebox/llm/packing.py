@@ -97,13 +97,15 @@ def cutting_plan(counts: np.ndarray, gap: float = 0.001) -> list[tuple[np.ndarra
     if not len(present):
         return []
     # Slightly uneven needs keep the program from turning in circles between equal plans.
-    need = counts[present] + 1e-7 * np.random.default_rng(3).random(len(present))
+    need = counts[present] + 1e-3 * np.random.default_rng(3).random(len(present))
     basis = np.diag(capacity // (present + 1)).astype(float)
     inverse, times = np.diag(1 / basis.diagonal()), need / basis.diagonal()
     for step in itertools.count(1):
-        if step % RENEWED_EVERY == 0:  # takes out the rounding errors gathered so far
-            inverse = np.linalg.inv(basis)
-            times = inverse @ need
+        if step % RENEWED_EVERY == 0:
+            # A Newton step takes out the rounding errors gathered so far. It does without numpy's
+            # linear algebra library, whose threads can block in a process that has started Spark.
+            inverse = 2 * inverse - np.einsum("ij,jk->ik", inverse, np.einsum("ij,jk->ik", basis, inverse))
+            times = (inverse * need).sum(axis=1)
         values = np.full(capacity, -1.0)
         values[present] = inverse.sum(axis=0)
         pattern = best_pattern(values, capacity)[present]
@@ -119,7 +121,7 @@ def cutting_plan(counts: np.ndarray, gap: float = 0.001) -> list[tuple[np.ndarra
         row = inverse[leaving] / change[leaving]
         inverse = inverse - change[:, None] * row
         inverse[leaving] = row
-    times = np.floor(np.maximum(times, 0) + 1e-6).astype(int)
+    times = np.floor(np.maximum(times, 0) + 1e-2).astype(int)
     plan, left = [], counts[present].astype(int).copy()
     for pattern, n in zip(basis.T.round().astype(int), times, strict=True):
         n = min([n, *(left[pattern > 0] // pattern[pattern > 0])])
