@@ -4,6 +4,10 @@ Two small codebooks, one for each half of the vectors, span a grid of cells.
 A vector is stored in the cell of its nearest pair of centroids and searched
 for in the cells around it, nearest first, until those left out lie too far
 away to hold a near duplicate. Vectors found there are compared exactly.
+
+Vectors of neighbouring cells are packed into blocks, and blocks are compared
+pairwise as they are read from storage, so each vector is moved and stored a
+fixed number of times however large the table is.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +24,26 @@ from farebox.llm.components import components
 from farebox.llm.storage import stored
 
 STORED_TOGETHER = 4_000
+BLOCK_COLUMNS = "cells array<int>, searched array<int>, cell binary, search binary, ids binary, copies binary, vectors binary"
+BLOCK = pa.schema(
+    [(x, pa.list_(pa.int32())) for x in ("cells", "searched")] + [(x, pa.binary()) for x in ("cell", "search", "ids", "copies", "vectors")]
+)
 
 
 def usable(vectors: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that hold ``size`` finite numbers, not all zero, and these rows scaled to length 1."""
-    rows, values = [], []
-    for k, vector in enumerate(vectors.to_pylist()):
-        if vector is not None and len(vector) == size and None not in vector:
-            array = np.array(vector, np.float64)
-            peak = np.abs(array).max() if size else 0
-            if np.isfinite(peak) and peak > 0:
-                rows.append(k)
-                values.append(array / peak)
-    values = np.array(values).reshape(len(rows), size)
-    return np.array(rows, int), values / np.linalg.norm(values, axis=1, keepdims=True)
+    """Rows that hold ``size`` finite numbers, not all zero, and these numbers."""
+    rows = np.flatnonzero(pc.equal(pc.list_value_length(vectors), size).fill_null(False).to_numpy(zero_copy_only=False))
+    values = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), size)
+    peak = np.abs(values).max(axis=1)
+    fit = np.isfinite(peak) & (peak > 0)
+    return rows[fit], values[fit]
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1, in double precision."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -99,7 +110,9 @@ def near_vector_groups(
     its own. Equal vectors are compared once for all. One row per input row;
     other columns are ignored.
     """
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    if dict(vectors.dtypes)["embedding"] != "array<float>":
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    vectors = vectors.select("vec_id", "embedding")
     length = F.size("embedding")
     lengths = [row[0] for row in vectors.filter(length > 0).select(length).distinct().collect()]
     empty = vectors.filter(F.coalesce(length, F.lit(0)) <= 0)
@@ -111,7 +124,7 @@ def near_vector_groups(
 def _groups_of_length(vectors: DataFrame, size: int, cosine: float, most_rows: int, centroids: int) -> DataFrame:
     """The groups among vectors of one length."""
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_rows).toArrow()
-    _, points = usable(sample["embedding"], size)
+    points = unit(usable(sample["embedding"].combine_chunks(), size)[1])
     books = (codebook(points[:, : size // 2], centroids), codebook(points[:, size // 2 :], centroids)) if len(points) else None
     if books is None:
         books = (np.zeros((1, size // 2)), np.zeros((1, size - size // 2)))
@@ -122,66 +135,91 @@ def _groups_of_length(vectors: DataFrame, size: int, cosine: float, most_rows: i
     classes = stored(vectors.groupBy(key.alias("key"), F.hash("embedding").alias("key2")).agg(
         F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("copies"), F.first("embedding").alias("embedding")), "distinct_vectors")
 
+    n_cells = len(books[0]) * len(books[1])
+    number = np.float32 if dict(vectors.dtypes)["embedding"] == "array<float>" else np.float64
+
     def deal(batches):
         for batch in batches:
-            rows, points = usable(batch["embedding"], size)
-            row, cell = visit(points, books, reach)
-            first, second = np.divmod(cell, len(books[1]))
-            # A vector is sent once to each row of the grid, with the cells to search there.
-            search = np.zeros((len(points), len(books[0]), len(books[1])), bool)
-            search[row, first, second] = True
-            own = np.full(search.shape[:2], -1)
-            start = np.unique(row, return_index=True)[1]
-            own[row[start], first[start]] = second[start]
-            row, line = np.nonzero(search.any(axis=2))
-            data = [p.tobytes() for p in points]
-            ids, copies = batch["vec_id"].to_numpy(zero_copy_only=False), batch["copies"].to_numpy()
+            rows, values = usable(batch["embedding"], size)
+            row, cell = visit(unit(values), books, reach)
+            search = np.zeros((len(rows), n_cells), bool)
+            search[row, cell] = True
+            own = cell[np.unique(row, return_index=True)[1]]
+            kept = batch.select(["vec_id", "copies"]).take(pa.array(rows))
+            search = pa.array([x.tobytes() for x in np.packbits(search, axis=1)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(line, pa.int32()),
-                    pa.array(own[row, line], pa.int32()),
-                    pa.array([x.tobytes() for x in search[row, line]], pa.binary()),
-                    pa.array(ids[rows[row]], pa.int64()),
-                    pa.array(copies[rows[row]], pa.int64()),
-                    pa.array([data[k] for k in row], pa.binary()),
-                ],
-                ["line", "cell", "search", "vec_id", "copies", "vector"],
+                [pa.array(own, pa.int32()), search, *kept.columns, pa.array([x.tobytes() for x in values], pa.binary())],
+                ["cell", "search", "vec_id", "copies", "vector"],
             )
 
+    def pack(batches):
+        for batch in batches:
+            step = -(-len(batch) // -(-len(batch) // STORED_TOGETHER)) if len(batch) else 1
+            for k in range(0, len(batch), step):
+                part = batch.slice(k, step)
+                cells, search = part["cell"].to_numpy(), b"".join(part["search"].to_pylist())
+                searched = np.bitwise_or.reduce(np.frombuffer(search, np.uint8).reshape(len(part), -1))
+                block = {
+                    "cells": np.unique(cells).tolist(),
+                    "searched": np.flatnonzero(np.unpackbits(searched)).tolist(),
+                    "cell": cells.tobytes(),
+                    "search": search,
+                    "ids": part["vec_id"].to_numpy().tobytes(),
+                    "copies": part["copies"].to_numpy().tobytes(),
+                    "vectors": b"".join(part["vector"].to_pylist()),
+                }
+                yield pa.RecordBatch.from_pylist([block], BLOCK)
+
     dealt = classes.filter("vec_id is not null").select("vec_id", "copies", "embedding")
-    dealt = stored(dealt.mapInArrow(deal, "line int, cell int, search binary, vec_id bigint, copies bigint, vector binary"), "cells")
-    # Full rows of the grid are cut into parts; whoever is searched for in the row is searched for in each part.
-    parts = dealt.groupBy("line").agg(F.ceil(F.count_if(F.col("cell") >= 0) / STORED_TOGETHER).cast("int").alias("stored"), F.ceil(F.count("*") / STORED_TOGETHER).cast("int").alias("asked"))
-    dealt = dealt.join(F.broadcast(parts), "line")  # one row per row of the grid
-    held = dealt.filter("cell >= 0").select("line", F.pmod(F.xxhash64("vec_id"), "stored").alias("s"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("q"), F.lit(True).alias("own"), "cell", F.lit(None).cast("binary").alias("search"), "vec_id", "copies", "vector")
-    asked = dealt.filter("stored > 0").select("line", F.explode(F.sequence(F.lit(0), F.col("stored") - 1)).alias("s"), F.pmod(F.xxhash64("vec_id"), "asked").alias("q"), F.lit(False).alias("own"), "cell", "search", "vec_id", "copies", "vector")
-
-    def compare(table: pa.Table) -> pa.Table:
-        own = table["own"].to_numpy()
-        ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
-        points = np.frombuffer(b"".join(x.as_py() for x in table["vector"]), np.float64).reshape(-1, size)
-        held, asking = np.flatnonzero(own), np.flatnonzero(~own)
-        cells = table["cell"].to_numpy()[held]
-        search = np.frombuffer(b"".join(x.as_py() for x in table["search"].filter(pa.array(~own))), bool).reshape(-1, len(books[1]))
+    n_blocks = -(-dealt.count() // STORED_TOGETHER) or 1
+    dealt = dealt.mapInArrow(deal, "cell int, search binary, vec_id bigint, copies bigint, vector binary")
+    blocks = dealt.repartitionByRange(n_blocks, "cell", "vec_id").sortWithinPartitions("cell").mapInArrow(pack, BLOCK_COLUMNS)
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "vector_blocks")
+
+    # Single precision finds what may be near; its error is below this.
+    slack = (size + 8) * 2.0**-23
+
+    def compare(batches):
+        for batch in batches:
+            for k in range(len(batch)):
+                yield compare_blocks(batch.slice(k, 1).to_pylist()[0])
+
+    def compare_blocks(pair: dict) -> pa.RecordBatch:
+        ids, copies, other_ids, other_copies = (np.frombuffer(pair[x], np.int64) for x in ("ids", "copies", "other_ids", "other_copies"))
+        points, others = (unit(np.frombuffer(pair[x], number).reshape(-1, size)) for x in ("vectors", "other_vectors"))
+        rough, rough_others = points.astype(np.float32), others.astype(np.float32)
+        cells = np.frombuffer(pair["cell"], np.int32)
+        search = np.unpackbits(np.frombuffer(pair["search"], np.uint8).reshape(len(ids), -1), axis=1).astype(bool)
         out = [(ids[:0], ids[:0], ids[:0])]
         for cell in np.unique(cells):
-            there, who = held[cells == cell], asking[search[:, cell]]
+            there, who = np.flatnonzero(cells == cell), np.flatnonzero(search[:, cell])
+            there_rough = rough_others[there].T
             for k in range(0, len(who), 500):
                 part = who[k : k + 500]
-                near = (points[part] @ points[there].T >= cosine) & (ids[part][:, None] != ids[there])
-                links = near @ copies[there]
+                maybe = rough[part] @ there_rough >= cosine - slack
+                if not maybe.any():
+                    continue
+                part, held = part[maybe.any(axis=1)], there[maybe.any(axis=0)]
+                near = (points[part] @ others[held].T >= cosine) & (ids[part][:, None] != other_ids[held])
                 rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-                near = near[np.ix_(rows, columns)]
-                left, right = ids[part[rows]], ids[there[columns]]
+                near, part, held = near[np.ix_(rows, columns)], part[rows], held[columns]
+                left, right = ids[part], other_ids[held]
                 low, before = [left, right], None
                 while len(rows) and before != (now := (int(low[0].sum()), int(low[1].sum()))):  # the smallest reachable here
                     before = now
                     low[0] = np.minimum(low[0], np.where(near, low[1], np.iinfo(np.int64).max).min(axis=1))
                     low[1] = np.minimum(low[1], np.where(near, low[0][:, None], np.iinfo(np.int64).max).min(axis=0))
-                out += [(left, links[rows], low[0]), (right, np.zeros_like(right), low[1])]
-        return pa.table(dict(zip(("vec_id", "links", "low"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
-
-    found = held.unionByName(asked).groupBy("line", "s", "q").applyInArrow(compare, "vec_id bigint, links bigint, low bigint")
+                # Within one block each pair is met from both sides.
+                back = np.zeros_like(right) if pair["same"] else copies[part] @ near
+                out += [(left, near @ other_copies[held], low[0]), (right, back, low[1])]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["vec_id", "links", "low"])
+
+    # Every two blocks meet once, read from storage: a shuffle would copy each block for every other.
+    left = blocks.select("block", "searched", "search", "ids", "copies", "vectors")
+    right = blocks.select(F.col("block").alias("other"), "cells", "cell", *[F.col(x).alias(f"other_{x}") for x in ("ids", "copies", "vectors")])
+    pairs = left.join(right.hint("shuffle_replicate_nl"), (F.col("block") <= F.col("other")) & F.arrays_overlap("searched", "cells"))
+    pairs = pairs.withColumn("same", F.col("block") == F.col("other")).drop("block", "other", "searched", "cells")
+    found = pairs.mapInArrow(compare, "vec_id bigint, links bigint, low bigint")
     found = stored(found, "vector_links")
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("low").alias("b")))
     valid = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)

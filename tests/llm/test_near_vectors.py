@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 
 from farebox.llm import near_vectors
@@ -55,6 +57,22 @@ def test_links_in_the_middle_of_a_chain_join_both_ends(spark):
     assert found == {1: (1, 1), 10: (2, 1), 11: (2, 1), 2: (1, 1), 3: (0, 3)}
 
 
+def test_storage_does_not_grow_with_the_number_of_blocks(spark, monkeypatch):
+    stored, sizes = near_vectors.stored, []
+
+    def measured(*args):
+        table = stored(*args)
+        sizes.extend(os.path.getsize(path.removeprefix("file://")) for path in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(near_vectors, "stored", measured)
+    monkeypatch.setattr(near_vectors, "STORED_TOGETHER", 500)
+    vectors = np.random.default_rng(4).normal(size=(4000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], SCHEMA)
+    assert near_vector_groups(table).count() == len(vectors)
+    assert sum(sizes) < 4 * vectors.nbytes
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, None, [0.0, 0.0], [0.0, 0.0], [nan, 1.0], [nan, 1.0], [inf, 1.0], [None, 1.0], [], [1.0], [1.0, 2.0], [2.0, 4.0], [1.0, 2.0], [-1.0, 2.0]]
