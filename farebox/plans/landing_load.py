@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.plans.streams import Output
 from farebox.schemas import TRIP_FIELDS, field_type
 from farebox.session import prepare
-from farebox.sources.landing import DEFAULT_PREFIX, list_files, new_files, relative_path, rows_of_files, trip_fields
+from farebox.sources.landing import DEFAULT_PREFIX, list_files, new_files, rows_of_files, trip_fields
 from farebox.sources.trip_files import typed_rows
 from farebox.streaming import storage
 
@@ -43,11 +44,18 @@ def _write(rows: DataFrame, table: str, columns: dict[str, str], batch_id: int)
     )
 
 
-def _unlogged_empty_files(spark: SparkSession, root: str, prefix: str, log: str, batch_id: int) -> list[tuple[str]]:
-    """Empty files that no other batch has logged: they start a micro-batch, but Spark reads no row for them."""
+def _empty_files(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Empty files that a file stream takes in: they start a micro-batch, but Spark reads no row for them."""
     empty = list_files(spark, root, prefix).where((F.col("length") == 0) & ~F.col("path").rlike("(^|/)[_.][^/]*$"))
+    return [row.path for row in empty.collect()]
+
+
+def _unlogged(spark: SparkSession, paths: list[str], log: str, batch_id: int) -> list[str]:
+    """Those of some empty files that no other batch has logged."""
+    if not paths:
+        return []
     logged = {row.path for row in spark.table(log).where((F.col("rows") == 0) & (F.col("batch") != batch_id)).collect()}
-    return [(row.path,) for row in empty.collect() if row.path not in logged]
+    return [path for path in paths if path not in logged]
 
 
 def load_files_as_they_land(
@@ -73,15 +81,20 @@ def load_files_as_they_land(
     _create(spark, tables.trips, f"{out.path}/trips", TRIP_COLUMNS)
     _create(spark, tables.log, f"{out.path}/log", LOG_COLUMNS)
     root_uri = storage.qualified(spark, root).rstrip("/")
+    trigger = out.trigger or {"availableNow": True}
+    listed = False
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        nonlocal listed
         paths = [row.abs_path for row in batch.collect()]
         _write(typed_rows(trip_fields(rows_of_files(spark, root, paths))), tables.trips, TRIP_COLUMNS, batch_id)
-        files = spark.createDataFrame([(path,) for path in paths], "abs_path string").select(relative_path(F.col("abs_path"), root_uri).alias("path"))
-        files = files.union(spark.createDataFrame(_unlogged_empty_files(spark, root, prefix, tables.log, batch_id), "path string"))
+        # A run over what has landed takes in no later files. Its first batch, the only one that can be a redone one, logs all that are empty.
+        empty = [] if listed else _unlogged(spark, _empty_files(spark, root, prefix), tables.log, batch_id)
+        names = [path[len(root_uri) + 1 :] for path in paths] + empty
+        files = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())})).coalesce(1)
         loaded = spark.table(tables.trips).where(F.col("batch") == batch_id).groupBy(F.col("file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
         _write(files.join(loaded, "path", "left").fillna(0, ["rows"]), tables.log, LOG_COLUMNS, batch_id)
+        listed = "availableNow" in trigger
 
     files = new_files(spark, root, prefix, max_files_per_trigger)
-    writer = files.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(load)
-    return writer.trigger(**(out.trigger or {"availableNow": True})).start()
+    return files.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(load).trigger(**trigger).start()

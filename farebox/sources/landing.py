@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from functools import cache
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -257,14 +258,20 @@ def read_row_stream(
     )
 
 
+@cache
+def _field_columns() -> list[Column]:
+    """The trip fields' cells, made once: a stream asks for them in every micro-batch."""
+    cell = lambda name: F.get("cells", F.array_position("names", F.lit(name)).cast("int") - 1)
+    return [F.nullif(cell(f), F.lit("")).alias(f) for f in TRIP_FIELDS]
+
+
 def trip_fields(rows: DataFrame) -> DataFrame:
     """``file_path`` and the 18 trip fields as text, matched by header name in exact case.
 
     A field that the header lacks, an empty cell and a cell missing from a
     short row are NULL. Of a repeated name the first cell counts.
     """
-    cell = lambda name: F.get("cells", F.array_position("names", F.lit(name)).cast("int") - 1)
-    return rows.select("file_path", *[F.nullif(cell(f), F.lit("")).alias(f) for f in TRIP_FIELDS])
+    return rows.select("file_path", *_field_columns())
 
 
 def read_trip_csv(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,14 @@ def typed_csv_trips(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX
     return typed_rows(read_trip_csv(spark, root, prefix))
 
 
+@cache
+def _typed_columns() -> list[Column]:
+    return [typed(f, F.col(f)).alias(f) for f in TRIP_FIELDS]
+
+
 def typed_rows(rows: DataFrame) -> DataFrame:
     """The text fields of trip CSV rows converted, with ``duration_mins`` added."""
-    typed_rows = rows.select("file_path", *[typed(f, F.col(f)).alias(f) for f in TRIP_FIELDS])
+    typed_rows = rows.select("file_path", *_typed_columns())
     return typed_rows.withColumn(
         "duration_mins", duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
     )

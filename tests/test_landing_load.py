@@ -64,3 +64,13 @@ def test_each_file_once(spark, scratch, monkeypatch, at_once):
     log = {r.path.removeprefix("tripdata/yellow/"): r.rows for r in spark.table(tables.log).collect()}
     assert log == {"a.csv": 2, "deep/b b+%é.csv": 1, "copy of a.csv": 2, "empty.csv": 0, "header.txt": 0, "quoted.csv": 1}
     assert spark.table(tables.log).count() == len(FILES)
+
+
+def test_folder_is_listed_once_for_all_batches(spark, scratch, monkeypatch):
+    root, run, listings = f"{scratch}/landing", uuid.uuid4().hex[:8], []
+    tables, out = LoadTables(f"landed_{run}", f"load_log_{run}"), Output(f"{scratch}/tables", f"{scratch}/checkpoint")
+    list_files = landing_load.list_files
+    monkeypatch.setattr(landing_load, "list_files", lambda *args: listings.append(args) or list_files(*args))
+    land(root, FILES)
+    run_until_idle(load_files_as_they_land(spark, root, tables, out, max_files_per_trigger=1))
+    assert spark.table(tables.log).count() == len(FILES) and len(listings) == 1
