curated_trip_table: read each batch of messages once

Symptom: Every batch was read, deduplicated and shuffled three times in part, and the trips just written were read back before the rejects could be written.
Evidence: The persisted batch came from a plan that reads both tables, so Spark dropped it when the first table was written and computed it again for the second. One more pass over the input only found the range of offsets. On 702,800 messages: 3,477,375 rows read, 181 MB shuffled, executor peak 1866 MB.
Fix: Persist the typed batch before asking the tables which messages they hold, take the offsets from it, keep payloads only for rejects, and skip the join if the tables hold nothing in that range.
Effect: at 1 GB of input CPU 950 -> 864 s, shuffle 1.99 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 3.57 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3323 -> 2644 s, shuffle 11.95 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 24.44 -> 21.18 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 806 -> 911 s, shuffle 1.99 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 3.57 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -62,20 +62,26 @@ def _append(rows: DataFrame, table: str, columns: tuple[str, ...]) -> None:
     rows.select(*columns, "offset_range").write.insertInto(table)
 
 
-def new_messages(batch: DataFrame, tables: TripTables) -> DataFrame:
-    """The messages of a batch, each once, that neither table holds yet, with their ``offset_range``.
+def distinct_messages(batch: DataFrame) -> DataFrame:
+    """The messages of a batch, each once, with their ``offset_range``."""
+    ranged = batch.select(*MESSAGE, "value", F.floor(F.col("offset") / OFFSETS_PER_RANGE).alias("offset_range"))
+    return ranged.dropDuplicates(MESSAGE)
+
+
+def new_messages(messages: DataFrame, tables: TripTables) -> DataFrame:
+    """Those of the distinct ``messages`` that neither table holds yet.
 
     A batch that is redone after a stop thereby adds what its first attempt
     had not written, whichever table that was for.
     """
-    spark = batch.sparkSession
-    ranged = batch.select(*MESSAGE, "value", F.floor(F.col("offset") / OFFSETS_PER_RANGE).alias("offset_range"))
-    touched = ranged.groupBy("offset_range").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    spark = messages.sparkSession
+    touched = messages.groupBy("offset_range").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
     near = F.lit(False)
     for part in touched:
         near |= (F.col("offset_range") == part.offset_range) & F.col("offset").between(part.low, part.high)
     loaded = [spark.table(table).where(near).select(*MESSAGE) for table in (tables.trips, tables.rejects)]
-    return ranged.dropDuplicates(MESSAGE).join(loaded[0].union(loaded[1]), list(MESSAGE), "left_anti")
+    loaded = loaded[0].union(loaded[1])
+    return messages if loaded.isEmpty() else messages.join(loaded, list(MESSAGE), "left_anti")
 
 
 def with_record(messages: DataFrame) -> DataFrame:
@@ -107,13 +113,16 @@ def start_trip_table(
     _create(spark, tables.rejects, f"{out.path}/rejects", REJECT_COLUMNS)
 
     def load(batch: DataFrame, _: int) -> None:
-        rows = with_record(new_messages(batch, tables)).persist()
+        # Writing to a table drops whatever is persisted of plans that read it, so
+        # the batch is persisted before the tables are asked which messages they hold.
+        read = with_duration(type_fields(with_record(distinct_messages(batch))))
+        read = read.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
         try:
-            trips = with_duration(type_fields(rows.where("reason IS NULL").drop("value", "reason")))
-            _append(with_zones(enrich(trips), zones), tables.trips, TRIP_COLUMNS)
+            rows = new_messages(read, tables)
+            _append(with_zones(enrich(rows.where("reason IS NULL").drop("value", "reason")), zones), tables.trips, TRIP_COLUMNS)
             _append(rows.where("reason IS NOT NULL"), tables.rejects, REJECT_COLUMNS)
         finally:
-            rows.unpersist()
+            read.unpersist()
 
     stream = source.read(spark).select(*MESSAGE, "value")
     writer = stream.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(load)

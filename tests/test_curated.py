@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators.lookups import with_zones
 from farebox.plans import batch, curated
@@ -80,3 +81,46 @@ def test_values_that_fail_to_convert_keep_their_row(spark, scratch, zones):
     out = Output(f"{scratch}/tables", f"{scratch}/checkpoint")
     rows = curated_trip_table_from(spark, MessageSource(f"{scratch}/in"), zones, fresh_tables(), out).collect()
     assert sorted((r.offset, r.vendor_name, r.trip_distance) for r in rows) == [(0, "Creative Mobile Technologies", None), (1, None, None)]
+
+
+class CountedSource:
+    """Passes on the messages of another source and counts them, each time they are read."""
+
+    def __init__(self, spark, source):
+        self.source, self.seen = source, spark.sparkContext.accumulator(0)
+
+    def read(self, spark):
+        seen = self.seen
+
+        def count(batches):
+            for part in batches:
+                seen.add(len(part))
+                yield part
+
+        stream = self.source.read(spark)
+        return stream.mapInArrow(count, stream.schema)
+
+
+def test_a_batch_is_read_once(spark, scratch, zones):
+    """Also with messages that came before, where both tables are asked what they hold."""
+    write_batches(spark, f"{scratch}/in", [PAYLOADS, PAYLOADS])
+    spark.read.parquet(f"{scratch}/in").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    source, tables = CountedSource(spark, MessageSource(f"{scratch}/in", max_files_per_trigger=1)), fresh_tables()
+    trips = curated_trip_table_from(spark, source, zones, tables, Output(f"{scratch}/tables", f"{scratch}/checkpoint"))
+    assert source.seen.value == 4 * len(PAYLOADS)
+    assert (trips.count(), spark.table(tables.rejects).count()) == (4, 12)
+
+
+def test_other_copies_and_missing_offsets(spark, scratch, zones):
+    """A message counts by its first copy, whatever a later one holds; one without an offset is never known from before."""
+    write_batches(spark, f"{scratch}/in", [[{"VendorID": "1"}, None], [None]])
+    later = spark.read.parquet(f"{scratch}/in").where("offset < 2")
+    swapped = later.withColumn("value", F.when(F.col("value").isNull(), F.lit(b'{"VendorID": "2"}')))
+    lost = later.withColumn("offset", F.lit(None).cast("bigint")).where("value IS NULL")
+    swapped.union(lost).union(lost).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    lost.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    source, tables = MessageSource(f"{scratch}/in", max_files_per_trigger=1), fresh_tables()
+    trips = curated_trip_table_from(spark, source, zones, tables, Output(f"{scratch}/tables", f"{scratch}/checkpoint"))
+    assert [(r.offset, r.vendor_name) for r in trips.collect()] == [(0, "Creative Mobile Technologies")]
+    rejects = spark.table(tables.rejects).collect()
+    assert sorted((r.offset is None, r.offset or 0, r.value) for r in rejects) == [(False, 1, None), (False, 2, None), (True, 0, None), (True, 0, None)]
