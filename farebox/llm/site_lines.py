op1_line_quality: measure each text once

Symptom: The job's processor time went almost entirely into measuring texts in Python, and every text was measured twice.
Evidence: Two stages over all documents took 71 and 68 of about 160 task seconds on 0.51 GB. The second one repeated the first only to have the measures beside the texts.
Fix: Store the measures in the first pass, read the texts again without Python, and join both with the lines to cut in the join that was there already.
Effect: at 0.6 GB of input CPU 426 -> 380 s, shuffle 0.90 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.29 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2446 -> 1774 s, shuffle 8.92 -> 8.92 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 12.89 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 0.6 GB of input CPU 258 -> 260 s, shuffle 0.24 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 70 -> 206 MB.

@@ -56,12 +56,10 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     duplicate, earliest = _repeated(owner, string_hashes(data, begin, end))
     plain = combined(string_hashes(LOWER[data], starts, ends), n_words)
     lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(part) + 1)), pa.int32()), pa.array(values, kind))
-    text = string_hashes(data, offsets[:-1], offsets[1:])
     columns = {
-        "doc_id": part["doc_id"],
-        "text": part["text"],
+        "row": part["row"],
+        "text_hash": part["text_hash"],
         "host": part["host"],
-        "text_hash": pa.array(text.view(np.int64)),
         "n_words": pa.array(np.diff(firsts), pa.int64()),
         "word_chars": pa.array(_sums(characters[ends] - characters[starts], firsts), pa.int64()),
         "n_symbols": pa.array(_sums(SYMBOLS[data], offsets), pa.int64()),
@@ -73,10 +71,8 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-MEASURES = (
-    "doc_id bigint, text string, host string, text_hash bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
-    "n_dup_lines bigint, n_repeat_words bigint, lines array<bigint>, line_words array<int>"
-)
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURED = f"row bigint, text_hash bigint, host string, {', '.join(f'{m} bigint' for m in MEASURES)}, lines array<bigint>, line_words array<int>"
 
 
 def without_lines(text: str | None, cut: list[int] | None) -> str | None:
@@ -112,10 +108,11 @@ def judge_documents(docs: DataFrame, host: str = "source", most: int = 10, remai
             for part in slices(batch, "text", 1 << 20):
                 yield _measure(part)
 
-    measured = docs.select("doc_id", "text", F.col(host).cast("string").alias("host")).mapInArrow(measure, MEASURES)
-    measured = measured.withColumn("row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("host").isNull(), "host"))
-    # Texts are read and measured again at the end instead of being stored; equal rows lose equal lines.
-    lines = stored(measured.select("row", "host", "text_hash", "lines", "line_words"), "lines")
+    docs = docs.select("doc_id", "text", F.col(host).cast("string").alias("host"))
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("host").isNull(), "host")
+    docs = docs.withColumns({"row": row, "text_hash": F.xxhash64("text")})
+    # Measures are stored without the texts, which are read again at the end; equal rows share theirs.
+    lines = stored(docs.drop("doc_id").mapInArrow(measure, MEASURED), "lines")
     of_host = lambda line: F.xxhash64(F.col("host").isNull(), "host", line)
     distinct = lines.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
     common = (
@@ -131,16 +128,23 @@ def judge_documents(docs: DataFrame, host: str = "source", most: int = 10, remai
         "text_hash",
         of_host("x.lines").alias("line"),
         F.pmod(F.xxhash64("row", "text_hash"), F.lit(SALTS)).cast("int").alias("salt"),
-        F.struct("number", F.col("x.line_words").alias("n")).alias("cut"),
+        "number",
+        F.col("x.line_words").alias("n"),
+    )
+    removed = each.join(common, ["line", "salt"]).select("row", "text_hash", F.struct("number", "n").alias("cut"))
+    judged = (
+        lines.select("row", "text_hash", *MEASURES)
+        .unionByName(removed, allowMissingColumns=True)
+        .groupBy("row", "text_hash")
+        .agg(*(F.max(m).alias(m) for m in MEASURES), F.collect_set("cut").alias("cut"))
     )
-    removed = each.join(common, ["line", "salt"]).groupBy("row", "text_hash").agg(F.collect_set("cut").alias("cut"))
     n_line_words = F.aggregate("cut", F.lit(0).cast("long"), lambda total, x: total + x.n)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     depleted = F.col("n_words") - F.col("n_line_words") < remain * F.col("n_words")
     return (
-        measured.drop("host", "lines", "line_words")
-        .join(removed, ["row", "text_hash"], "left")
-        .withColumn("n_line_words", F.coalesce(n_line_words, F.lit(0)))
+        docs.drop("host")
+        .join(judged, ["row", "text_hash"], "left")
+        .withColumn("n_line_words", n_line_words)
         .withColumn("text", F.udf(without_lines, "string", useArrow=True)("text", "cut.number"))
         .drop("row", "text_hash", "cut")
         .withColumn("base_failed", failed)

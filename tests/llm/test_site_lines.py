@@ -62,3 +62,18 @@ def test_texts_lose_the_lines_their_host_repeats(spark):
     expected = [*(x + "\r" for x in own), own[3] + "\r", None, ""]
     assert sorted(r.text or "" for r in rows) == sorted(x or "" for x in expected) and sum(r.text is None for r in rows) == 1
     assert [r.n_line_words for r in rows if r.text] == [6] * 13
+
+
+def test_texts_are_measured_once(spark, capsys):
+    """What is returned rests on stored measures; only the lines are cut by Python then."""
+    judge_documents(as_documents(spark, ["one\ntwo", "three"])).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "MapInArrow" not in plan
+
+
+def test_every_row_keeps_its_own_measures(spark):
+    """Also rows that share an id or have none, and rows that come twice."""
+    texts = [(None, "a b c"), (None, "a b c"), (None, "d"), (0, "d"), (0, "a b"), (0, None), (0, ""), (0, "a b")]
+    rows = judge_documents(as_documents(spark, texts)).collect()
+    found = sorted((r.doc_id is None, r.text is None, r.text or "", r.n_words, r.n_line_words) for r in rows)
+    assert found == sorted((i is None, t is None, t or "", len((t or "").split()), 0) for i, t in texts)
